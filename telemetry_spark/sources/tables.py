@@ -86,6 +86,8 @@ WEATHER_SCHEMA = _schema(
     ("e_a", DoubleType()),
 )
 
+WEATHER_DATE_SCHEMA = StructType(WEATHER_SCHEMA.fields[1:])
+
 REGISTRATION_SCHEMA = _schema(
     ("request_id", LongType()),
     ("accepted", BooleanType()),
