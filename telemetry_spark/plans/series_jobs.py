@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from telemetry_spark.operators import series as se
 from telemetry_spark.operators.catalog import catalog_points
 from telemetry_spark.plans.catalog_jobs import CATALOG_CTE_SQL as _CTE
+from telemetry_spark.sources.files import read_parquet_table
 from telemetry_spark.sources import load_telemetry, run_folder, write_table
 
 
@@ -27,9 +28,9 @@ def write_series(long: DataFrame, path: str, granularity: str = "month") -> Data
     spark = long.sparkSession
     day = F.to_date("date_time")
     part = day if granularity == "day" else F.trunc(day, granularity)
-    dated = long.withColumn("date", part).hint("rebalance", "date")
+    dated = long.withColumn("date", part)
     write_table(dated, path, partition_by=["date"])
-    return spark.read.parquet(path).select(*se.SERIES_COLUMNS)
+    return read_parquet_table(spark, path).select(*se.SERIES_COLUMNS)
 
 
 def series_daily(spark: SparkSession, base: str) -> DataFrame:

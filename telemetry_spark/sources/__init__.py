@@ -11,6 +11,7 @@ from telemetry_spark.sources.files import (
     append_table,
     overwrite_partitions,
     read_csv,
+    read_parquet_table,
     run_folder,
     shared_folder,
     write_csv,
@@ -26,6 +27,7 @@ __all__ = [
     "append_table",
     "overwrite_partitions",
     "read_csv",
+    "read_parquet_table",
     "run_folder",
     "shared_folder",
     "write_csv",

@@ -9,6 +9,8 @@ so nothing is ever deleted or overwritten by accident.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,12 +33,37 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/telemetry/{job}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the duration of one write, then restore them."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+# A partitioned write is rebalanced on its partition columns: adaptive
+# execution then gives each partition value one task and splits a value
+# too large for one task.  Small shuffle blocks are not merged into a
+# single task, so a table with thousands of small partitions is still
+# written in parallel.
+_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet, optionally partitioned by columns."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        df.write.mode(mode).parquet(path)
+        return
+    with session_conf(df.sparkSession, _PARTITIONED_WRITE):
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -51,14 +78,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     partitions keep their files, touched ones are swapped at commit.
     ``df`` must not read ``path`` lazily; checkpoint it first.
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set(key, previous)
+    settings = dict(_PARTITIONED_WRITE)
+    settings["spark.sql.sources.partitionOverwriteMode"] = "dynamic"
+    with session_conf(df.sparkSession, settings):
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+
+
+def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a (possibly partitioned) Parquet table written by these helpers.
+
+    Listing a table with thousands of partition folders runs as a Spark
+    job; one listing task per core keeps that job from spawning a task per
+    folder.
+    """
+    width = str(max(1, spark.sparkContext.defaultParallelism))
+    with session_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": width}):
+        return spark.read.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
