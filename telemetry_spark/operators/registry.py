@@ -46,17 +46,24 @@ def _key_base(telemetry: Telemetry) -> int:
     """The largest object or point key in use (0 for empty tables).
 
     Samples count too: readings can name a point missing from the points
-    table, and a new point must not adopt them.  Only the point column of
-    samples is scanned.
+    table, and a new point must not adopt them.  One small job reads only
+    the key columns of the three tables.
     """
-    top_object = telemetry.objects.agg(F.max("object")).first()[0]
-    top_point = telemetry.points.agg(F.max("point")).first()[0]
-    top_sampled = telemetry.samples.agg(F.max("point")).first()[0]
-    return max(top_object or 0, top_point or 0, top_sampled or 0)
+    keys = (
+        telemetry.objects.select(F.max("object").alias("k"))
+        .unionByName(telemetry.points.select(F.max("point").alias("k")))
+        .unionByName(telemetry.samples.select(F.max("point").alias("k")))
+    )
+    return keys.agg(F.max("k")).first()[0] or 0
+
 
+def plan_registration(telemetry: Telemetry, requests: DataFrame, materialize: bool = False) -> Registration:
+    """Decide a batch of type requests and build the rows it adds.
 
-def plan_registration(telemetry: Telemetry, requests: DataFrame) -> Registration:
-    """Decide a batch of type requests and build the rows it adds."""
+    With ``materialize`` the decided batch is checkpointed once, so every
+    output is computed from the same stored decisions even after the
+    tables they came from are appended to.
+    """
     cat = catalog_points(telemetry)
     req = requests.select(
         "request_id",
@@ -97,7 +104,8 @@ def plan_registration(telemetry: Telemetry, requests: DataFrame) -> Registration
         )
     )
     checked = checked.withColumn("reason", first_reason)
-    same_name = Window.partitionBy("t_site", "lname").orderBy("request_id")
+    # Only requests that passed every other rule compete for a name.
+    same_name = Window.partitionBy("t_site", "lname", F.col("reason").isNull()).orderBy("request_id")
     checked = checked.withColumn(
         "reason",
         F.when(
@@ -126,9 +134,23 @@ def plan_registration(telemetry: Telemetry, requests: DataFrame) -> Registration
         (F.coalesce("top_tree", F.lit(0)) + F.row_number().over(per_site)).cast("int").alias("tree_index"),
     )
 
-    decisions = checked.join(
+    decided = checked.join(
         numbered.select("request_id", "object", "point", "tree_index"), "request_id", "left"
     ).select(
+        "request_id",
+        "ext_site_id",
+        "ref_point",
+        "new_mtype",
+        "reason",
+        "t_site",
+        "t_object",
+        "object",
+        "point",
+        "tree_index",
+    )
+    if materialize:
+        decided = decided.checkpoint()
+    decisions = decided.select(
         "request_id",
         F.col("reason").isNull().alias("accepted"),
         "reason",
@@ -137,6 +159,7 @@ def plan_registration(telemetry: Telemetry, requests: DataFrame) -> Registration
         "point",
         "tree_index",
     )
+    numbered = decided.filter(F.col("reason").isNull())
 
     template_objects = telemetry.objects.withColumnRenamed("object", "t_object")
     obj_cols = [c for c in telemetry.objects.columns if c != "object"]
@@ -156,9 +179,9 @@ def plan_registration(telemetry: Telemetry, requests: DataFrame) -> Registration
         {"point": F.col("new_point"), "object": F.col("new_object"), "name": F.col("new_mtype")}
     ).select("request_id", "point", "object", *[c for c in pt_cols if c != "name"], "name")
 
-    rejected = requests.join(checked.select("request_id", "reason"), "request_id", "inner").filter(
-        F.col("reason").isNotNull()
-    ).select("request_id", "ext_site_id", "ref_point", "new_mtype", "reason")
+    rejected = decided.filter(F.col("reason").isNotNull()).select(
+        "request_id", "ext_site_id", "ref_point", "new_mtype", "reason"
+    )
 
     return Registration(decisions, new_objects, new_points, rejected)
 

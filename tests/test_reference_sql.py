@@ -10,6 +10,7 @@ import pytest
 
 from telemetry_spark.plans import catalog_jobs as cj
 from telemetry_spark.plans import ingest_jobs as ij
+from telemetry_spark.plans import registry_jobs as rj
 from telemetry_spark.plans import series_jobs as sj
 from telemetry_spark.plans import weather_jobs as wj
 
@@ -49,6 +50,11 @@ CASES = {
     "latest_readings": (sj.latest_readings, sj.LATEST_READINGS_SQL),
     "daily_coverage": (sj.daily_coverage, sj.DAILY_COVERAGE_SQL),
     "raw_series_range": (sj.raw_series_range, sj.RAW_SERIES_RANGE_SQL),
+    "register_mtypes": (rj.register_mtypes, rj.REGISTER_MTYPES_SQL),
+    "register_new_objects": (rj.register_new_objects, rj.REGISTER_NEW_OBJECTS_SQL),
+    "register_new_points": (rj.register_new_points, rj.REGISTER_NEW_POINTS_SQL),
+    "register_rejected": (rj.register_rejected, rj.REGISTER_REJECTED_SQL),
+    "register_catalog": (rj.register_catalog, rj.REGISTER_CATALOG_SQL),
     "weather_table": (wj.weather_table, wj.WEATHER_TABLE_SQL),
     "weather_table_by_site": (wj.weather_table_by_site, wj.WEATHER_TABLE_BY_SITE_SQL),
     "weather_csv_roundtrip": (wj.weather_csv_roundtrip, wj.WEATHER_CSV_ROUNDTRIP_SQL),
