@@ -112,6 +112,10 @@ def resample(
         raise ValueError("min_count_scope must be 'series' or 'bucket'")
     totals = [t.lower() for t in sum_types]
     labels = series_labels(telemetry, mtypes, sites, from_date, to_date, extents)
+    if extents is None and (from_date is not None or to_date is not None):
+        # The labels then depend on extents over all samples; store them
+        # once instead of recomputing that aggregate for every use below.
+        labels = labels.checkpoint()
 
     label_points = labels.select("point").distinct()
     small = bounded_broadcast(label_points)
@@ -171,23 +175,29 @@ def series_wide(
         raise ValueError(f"more than {max_columns} series; pass an explicit selection")
     names = sorted({r["column"] for r in bounded})
     keyed = long.join(F.broadcast(named), ["ext_site_id", "mtype", "point"], "inner")
-    return keyed.groupBy("date_time").pivot("column", names).agg(F.first("value")).orderBy("date_time")
+    return keyed.groupBy("date_time").pivot("column", names).agg(F.first("value"))
 
 
-def series_aligned(long: DataFrame, a: tuple[str, str], b: tuple[str, str]) -> DataFrame:
+def series_aligned(
+    telemetry: Telemetry,
+    a: tuple[str, str],
+    b: tuple[str, str],
+    code: str = "D",
+    period: int = 1,
+) -> DataFrame:
     """Two series side by side on their times, keeping times either has.
 
-    Each side is an (ext_site_id, mtype) pair; a pair served by two or more
-    points is ambiguous and raises.
+    Each side is an (ext_site_id, mtype) pair.  A pair served by two or
+    more points is ambiguous and raises; the check reads only the catalog.
     """
     sides = []
     for name, (site, mtype) in (("a", a), ("b", b)):
-        part = long.filter((F.col("ext_site_id") == site) & (F.col("mtype") == mtype.lower()))
-        n = part.select("point").distinct().limit(2).count()
-        if n > 1:
+        labels = catalog_points(telemetry, mtypes=[mtype], sites=[site])
+        if labels.select("point").distinct().limit(2).count() > 1:
             raise ValueError(f"series {name} ({site}, {mtype}) is served by several points")
+        part = resample(telemetry, code, period, mtypes=[mtype], sites=[site])
         sides.append(part.select("date_time", F.col("value").alias(name)))
-    return sides[0].join(sides[1], "date_time", "full").orderBy("date_time")
+    return sides[0].join(sides[1], "date_time", "full")
 
 
 def rainfall_totals(telemetry: Telemetry, sum_types: Iterable[str] = SUM_TYPES, places: int = 3) -> DataFrame:

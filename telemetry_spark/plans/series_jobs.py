@@ -117,10 +117,7 @@ ALIGN_A, ALIGN_B = ("168440", "flow"), ("168440", "water level")
 
 def series_aligned(spark: SparkSession, base: str) -> DataFrame:
     """Daily flow and water level of one site side by side."""
-    tel = load_telemetry(spark, base)
-    sites = sorted({ALIGN_A[0], ALIGN_B[0]})
-    long = se.resample(tel, "D", 1, mtypes=[ALIGN_A[1], ALIGN_B[1]], sites=sites)
-    return se.series_aligned(long, ALIGN_A, ALIGN_B)
+    return se.series_aligned(load_telemetry(spark, base), ALIGN_A, ALIGN_B)
 
 
 def rainfall_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -107,8 +107,7 @@ def test_wide_unpivots_to_long(edge):
 
 
 def test_aligned_series(edge):
-    long = se.resample(edge, "D")
-    got = sorted(tuple(r) for r in se.series_aligned(long, ("501", "flow"), ("501", "rainfall")).collect())
+    got = sorted(tuple(r) for r in se.series_aligned(edge, ("501", "flow"), ("501", "rainfall")).collect())
     assert got == [
         (ts("2024-03-01 00:00:00"), 1.5, 2.0),
         (ts("2024-03-02 00:00:00"), 4.0, None),
@@ -122,7 +121,7 @@ def test_aligned_series_rejects_ambiguous_pairs(spark, edge):
         samples=edge.samples.unionByName(spark.createDataFrame([(101, dt.datetime(2024, 3, 1), 1.0)], edge.samples.schema)),
     )
     with pytest.raises(ValueError):
-        se.series_aligned(se.resample(extra, "D"), ("501", "flow"), ("501", "rainfall"))
+        se.series_aligned(extra, ("501", "flow"), ("501", "rainfall"))
 
 
 def test_latest_readings_prefer_largest_on_ties(spark, edge):
