@@ -8,7 +8,7 @@ from telemetry_spark.functions.text import (
     well_id,
     starts_with_digit,
 )
-from telemetry_spark.functions.time import time_bucket, bound_literal
+from telemetry_spark.functions.time import time_bucket, bound_literal, in_time_range
 
 __all__ = [
     "nan_to_null",
@@ -21,4 +21,5 @@ __all__ = [
     "starts_with_digit",
     "time_bucket",
     "bound_literal",
+    "in_time_range",
 ]

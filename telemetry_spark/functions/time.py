@@ -70,3 +70,22 @@ def bound_literal(value) -> Column | None:
     else:
         text = str(value).strip()
     return F.lit(text).cast("timestamp_ntz")
+
+
+def in_time_range(df, lo: Column | None, hi: Column | None, upper_inclusive: bool = True, column: str = "dt"):
+    """Keep rows of ``df`` with ``lo <= column <= hi`` (or ``< hi``).
+
+    When the table is stored partitioned by calendar ``day`` of the time,
+    the same range is stated on ``day`` too, so whole day folders outside
+    the range are never listed or read.
+    """
+    if lo is not None:
+        df = df.filter(F.col(column) >= lo)
+    if hi is not None:
+        df = df.filter(F.col(column) <= hi if upper_inclusive else F.col(column) < hi)
+    if "day" in df.columns:
+        if lo is not None:
+            df = df.filter(F.col("day") >= F.to_date(lo))
+        if hi is not None:
+            df = df.filter(F.col("day") <= F.to_date(hi))
+    return df

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_spark.functions import bound_literal, exact, nan_to_null, round_half_up, time_bucket
+from telemetry_spark.functions import bound_literal, exact, in_time_range, nan_to_null, round_half_up, time_bucket
 from telemetry_spark.operators.catalog import catalog_points, point_extents, site_catalog
 from telemetry_spark.operators.joins import bounded_broadcast
 from telemetry_spark.sources.tables import Telemetry
@@ -69,11 +69,7 @@ def bucket_aggregates(
     those points with a map-side semi join before anything is shuffled.
     """
     lo, hi = bound_literal(from_date), bound_literal(to_date)
-    s = samples.select("point", "dt", exact("sample_value").alias("v"))
-    if lo is not None:
-        s = s.filter(F.col("dt") >= lo)
-    if hi is not None:
-        s = s.filter(F.col("dt") <= hi)
+    s = in_time_range(samples, lo, hi).select("point", "dt", exact("sample_value").alias("v"))
     if points is not None:
         s = s.join(points, "point", "left_semi")
     return s.groupBy("point", time_bucket("dt", code, period).alias("date_time")).agg(
@@ -256,7 +252,7 @@ def daily_coverage(telemetry: Telemetry, year: int) -> DataFrame:
     n_days = 366 if calendar.isleap(year) else 365
     lo = bound_literal(f"{year}-01-01")
     hi = bound_literal(f"{year + 1}-01-01")
-    valid = telemetry.samples.filter((F.col("dt") >= lo) & (F.col("dt") < hi)).filter(
+    valid = in_time_range(telemetry.samples, lo, hi, upper_inclusive=False).filter(
         nan_to_null("sample_value").isNotNull()
     )
     days = (
@@ -287,7 +283,7 @@ def raw_series_range(telemetry: Telemetry, mtypes, from_date, to_date) -> DataFr
     """
     labels = catalog_points(telemetry, mtypes=mtypes).select("ext_site_id", "mtype", "point")
     lo, hi = bound_literal(from_date), bound_literal(to_date)
-    s = telemetry.samples.filter((F.col("dt") >= lo) & (F.col("dt") <= hi)).select(
+    s = in_time_range(telemetry.samples, lo, hi).select(
         "point", "dt", nan_to_null("sample_value").alias("sample_value")
     )
     side = bounded_broadcast(labels)

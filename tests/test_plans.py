@@ -31,3 +31,20 @@ def test_samples_scanned_once_whatever_the_number_of_types(spark, small_tables):
     for types in (["flow"], ["flow", "rainfall", "water level", "water temperature"]):
         text = plan_text(se.resample(tel, "D", mtypes=types))
         assert text.count("samples.parquet") == 1
+
+
+def test_day_partitions_are_pruned(spark):
+    import datetime as dt
+
+    from telemetry_spark.sources import run_folder
+    from telemetry_spark.sources.tables import SCHEMAS
+    from telemetry_spark.plans.ingest_jobs import write_clean_samples
+
+    rows = [(1, dt.datetime(2024, 1, d, 5), float(d)) for d in range(1, 11)]
+    path = run_folder(spark, "prune_test")
+    write_clean_samples(spark.createDataFrame(rows, SCHEMAS["samples"]), path)
+    stored = spark.read.schema(SCHEMAS["samples"]).parquet(path)
+    assert "day" in stored.columns
+    df = se.bucket_aggregates(stored, "D", 1, "2024-01-03", "2024-01-04 23:00:00")
+    assert "PartitionFilters: [isnotnull(day" in plan_text(df)
+    assert sorted(r.date_time.day for r in df.collect()) == [3, 4]
