@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None.
 
     The check runs one small job over ``df`` (only up to ``max_rows + 1``
     rows are counted), so the size of what is broadcast is proven, not
-    estimated.
+    estimated.  ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``.
     """
+    if max_rows is None:
+        max_rows = BROADCAST_MAX_ROWS
     n = df.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(df)
