@@ -23,3 +23,52 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame |
     if n <= max_rows:
         return F.broadcast(df)
     return None
+
+
+# A key with at least this many rows on the large side is treated as hot.
+HOT_KEY_ROWS = 5_000_000
+# At most this many of the hottest keys take the split path; any further
+# hot keys stay on the shuffle path, where adaptive skew handling applies.
+MAX_HOT_KEYS = 10_000
+
+
+def skew_aware_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_rows: int | None = None,
+) -> DataFrame:
+    """Join raw rows to a key-indexed table without sending a hot key to one task.
+
+    1. If ``small`` is provably small, broadcast it: ``big`` is not shuffled.
+    2. Otherwise count rows per key of ``big`` (a partial aggregate over the
+       key column) and store the hottest keys (at most ``MAX_HOT_KEYS``).
+       Rows of hot keys are joined map-side against the matching rows of
+       ``small``, broadcast (their number is bounded by the hot-key count
+       times the rows per key of ``small``); all other rows take an
+       ordinary shuffle join.
+
+    ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``; the
+    result is the same as ``big.join(small, key, how)``.
+    """
+    side = bounded_broadcast(small)
+    if side is not None:
+        return big.join(side, key, how)
+    threshold = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    hot = (
+        big.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") >= threshold)
+        .orderBy(F.desc("n"))
+        .limit(MAX_HOT_KEYS)
+        .select(key)
+        .checkpoint()
+    )
+    if hot.isEmpty():
+        return big.join(small, key, how)
+    hot_side = F.broadcast(hot)
+    big_hot = big.join(hot_side, key, "left_semi")
+    big_cold = big.join(hot_side, key, "left_anti")
+    small_hot = F.broadcast(small.join(hot_side, key, "left_semi"))
+    return big_cold.join(small, key, how).unionByName(big_hot.join(small_hot, key, how))

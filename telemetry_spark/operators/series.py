@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from telemetry_spark.functions import bound_literal, exact, in_time_range, nan_to_null, round_half_up, time_bucket
 from telemetry_spark.operators.catalog import catalog_points, point_extents, site_catalog
-from telemetry_spark.operators.joins import bounded_broadcast
+from telemetry_spark.operators.joins import bounded_broadcast, skew_aware_join
 from telemetry_spark.sources.tables import Telemetry
 
 # Measurement types whose buckets are totals rather than means (compared
@@ -278,16 +278,15 @@ def raw_series_range(telemetry: Telemetry, mtypes, from_date, to_date) -> DataFr
     """Raw readings of the selected catalog rows inside an inclusive range.
 
     Readings are not aggregated, so the label join runs on raw rows: the
-    labels are broadcast when their size is proven small; otherwise the
-    shuffle join relies on adaptive skew splitting for hot points.
+    labels are broadcast when their size is proven small; otherwise hot
+    points are joined map-side and only the rest is shuffled.
     """
     labels = catalog_points(telemetry, mtypes=mtypes).select("ext_site_id", "mtype", "point")
     lo, hi = bound_literal(from_date), bound_literal(to_date)
     s = in_time_range(telemetry.samples, lo, hi).select(
         "point", "dt", nan_to_null("sample_value").alias("sample_value")
     )
-    side = bounded_broadcast(labels)
-    joined = s.join(side if side is not None else labels, "point", "inner")
+    joined = skew_aware_join(s, labels, "point", "inner")
     return joined.select("ext_site_id", "mtype", "point", "dt", "sample_value")
 
 

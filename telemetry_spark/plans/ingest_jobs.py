@@ -18,17 +18,17 @@ def write_clean_samples(clean: DataFrame, path: str) -> None:
     write_table(dated, path, partition_by=["day"])
 
 
-def run_ingest(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Load the stored samples: write the quarantine and the clean store."""
+def run_ingest(spark: SparkSession, base: str, store_clean: bool = True) -> dict[str, DataFrame]:
+    """Load the stored samples: write the quarantine and (optionally) the clean store."""
     root = run_folder(spark, "samples_ingest")
     raw = read_table(spark, base, "samples")  # declared schema
     split = split_samples(raw, read_table(spark, base, "points"))
     write_table(split.quarantine, f"{root}/quarantine")
-    write_clean_samples(split.clean, f"{root}/clean")
-    return {
-        "clean": read_parquet_table(spark, f"{root}/clean").select(*SAMPLE_COLUMNS),
-        "quarantine": read_parquet_table(spark, f"{root}/quarantine"),
-    }
+    out = {"quarantine": read_parquet_table(spark, f"{root}/quarantine")}
+    if store_clean:
+        write_clean_samples(split.clean, f"{root}/clean")
+        out["clean"] = read_parquet_table(spark, f"{root}/clean").select(*SAMPLE_COLUMNS)
+    return out
 
 
 def samples_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -38,7 +38,7 @@ def samples_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def samples_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Rejected readings with their reasons, as written by the load."""
-    return run_ingest(spark, base)["quarantine"]
+    return run_ingest(spark, base, store_clean=False)["quarantine"]
 
 
 # The store first holds readings before the split; the batch overlaps the

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from telemetry_spark.operators import joins
@@ -20,7 +22,10 @@ def shuffle_only(spark, monkeypatch):
 
 
 def collect(df):
-    return sorted(map(tuple, df.collect()), key=str)
+    def norm(v):
+        return "NaN" if isinstance(v, float) and math.isnan(v) else v
+
+    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=str)
 
 
 def test_series_without_broadcast(spark, small_tables, monkeypatch):
@@ -47,3 +52,14 @@ def test_raw_range_and_ingest_without_broadcast(spark, small_tables, shuffle_onl
     assert collect(se.raw_series_range(tel, ["flow"], "2020-01-01", "2020-03-31")) == raw
     split = split_samples(tel.samples, tel.points)
     assert collect(split.clean) == clean and collect(split.quarantine) == quarantine
+
+
+def test_skew_aware_join_splits_hot_keys(spark, small_tables, shuffle_only):
+    tel = load_telemetry(spark, small_tables)
+    points = tel.points.select("point", "name")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = collect(tel.samples.join(points, "point", how))
+        split = joins.skew_aware_join(tel.samples, points, "point", how, hot_rows=500)
+        text = split._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in text and "SortMergeJoin" in text
+        assert collect(split) == plain
