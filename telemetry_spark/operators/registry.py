@@ -42,27 +42,35 @@ class Registration:
     rejected: DataFrame
 
 
-def _key_base(telemetry: Telemetry) -> int:
+def _key_base(telemetry: Telemetry, extents: DataFrame | None = None) -> int:
     """The largest object or point key in use (0 for empty tables).
 
     Samples count too: readings can name a point missing from the points
     table, and a new point must not adopt them.  One small job reads only
-    the key columns of the three tables.
+    the key columns; a stored per-point extents table, when given, stands
+    in for the samples so the large table is not scanned.
     """
+    sampled = extents if extents is not None else telemetry.samples
     keys = (
         telemetry.objects.select(F.max("object").alias("k"))
         .unionByName(telemetry.points.select(F.max("point").alias("k")))
-        .unionByName(telemetry.samples.select(F.max("point").alias("k")))
+        .unionByName(sampled.select(F.max("point").alias("k")))
     )
     return keys.agg(F.max("k")).first()[0] or 0
 
 
-def plan_registration(telemetry: Telemetry, requests: DataFrame, materialize: bool = False) -> Registration:
+def plan_registration(
+    telemetry: Telemetry,
+    requests: DataFrame,
+    materialize: bool = False,
+    extents: DataFrame | None = None,
+) -> Registration:
     """Decide a batch of type requests and build the rows it adds.
 
     With ``materialize`` the decided batch is checkpointed once, so every
     output is computed from the same stored decisions even after the
-    tables they came from are appended to.
+    tables they came from are appended to.  ``extents`` (a stored
+    ``point_extents`` table) spares the scan of samples for key allocation.
     """
     cat = catalog_points(telemetry)
     req = requests.select(
@@ -114,7 +122,7 @@ def plan_registration(telemetry: Telemetry, requests: DataFrame, materialize: bo
     )
 
     accepted = checked.filter(F.col("reason").isNull())
-    base = _key_base(telemetry)
+    base = _key_base(telemetry, extents)
     first_id = requests.agg(F.min("request_id")).first()[0] or 0
     new_key = F.lit(base) + F.col("request_id") - F.lit(first_id) + F.lit(1)
     top_tree = (

@@ -32,3 +32,10 @@ def test_results_do_not_depend_on_session_time_zone(spark, edge):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+
+
+def test_session_settings_apply(spark):
+    from telemetry_spark.session import SETTINGS, build_session
+
+    session = build_session("telemetry-tests")
+    assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == SETTINGS["spark.sql.adaptive.skewJoin.enabled"]
