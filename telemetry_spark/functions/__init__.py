@@ -1,6 +1,14 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
-from telemetry_spark.functions.numeric import nan_to_null, exact, round_half_up
+from telemetry_spark.functions.numeric import (
+    exact,
+    micro_to_exact,
+    micro_units,
+    nan_to_null,
+    round_half_up,
+    rounded_mean,
+    rounded_total,
+)
 from telemetry_spark.functions.text import (
     strip_ws,
     blank_to_null,
@@ -13,6 +21,10 @@ from telemetry_spark.functions.time import time_bucket, bound_literal, in_time_r
 __all__ = [
     "nan_to_null",
     "exact",
+    "micro_to_exact",
+    "micro_units",
+    "rounded_mean",
+    "rounded_total",
     "round_half_up",
     "strip_ws",
     "blank_to_null",

@@ -1,4 +1,14 @@
-"""Numeric expressions: NaN handling and exact rounding."""
+"""Numeric expressions: NaN handling and exact sums, means and rounding.
+
+Readings are aggregated as whole numbers of millionths (64-bit integers),
+so sums and means are exact and independent of the order rows arrive in,
+and rounding to a few decimal places can use integer arithmetic with ties
+away from zero.  Integer aggregation keeps the hot loop in generated code
+(decimal sums above 18 digits would allocate per row).  Readings are
+taken to six decimal places; a reading or bucket total beyond about
+9.2e12 overflows 64 bits, which raises under ANSI mode rather than giving
+a wrong answer.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Aggregates run over decimals so that sums and means are exact and the
-# final rounding cannot flip on binary floating-point noise.  Eight places
-# and 22 integer digits leave room for spikes and long sums.
-EXACT_TYPE = DecimalType(30, 8)
+# Decimal places kept from each reading.
+MICRO_PLACES = 6
+MICRO = 10**MICRO_PLACES
+
+# Type of exact totals in whole units (for totals carried further).
+EXACT_TYPE = DecimalType(38, MICRO_PLACES)
 
 
 def nan_to_null(c: Column | str) -> Column:
@@ -18,10 +30,44 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
-def exact(c: Column | str) -> Column:
-    """A double reading as an exact decimal; NaN and infinities become null."""
+def micro_units(c: Column | str) -> Column:
+    """A reading as a whole number of millionths; NaN and null give null."""
     c = F.col(c) if isinstance(c, str) else c
-    return nan_to_null(c).try_cast(EXACT_TYPE)
+    return F.round(nan_to_null(c) * F.lit(float(MICRO))).cast("long")
+
+
+def exact(c: Column | str) -> Column:
+    """A reading as an exact decimal with six places; NaN and null give null."""
+    return micro_units(c).cast(DecimalType(38, 0)) / F.lit(MICRO)
+
+
+def micro_to_exact(total: str) -> Column:
+    """A total in millionths (column name) as an exact decimal in units."""
+    return (F.col(total).cast(DecimalType(38, 0)) / F.lit(MICRO)).cast(EXACT_TYPE)
+
+
+def _check_places(places: int) -> int:
+    if not isinstance(places, int) or not 0 <= places <= MICRO_PLACES:
+        raise ValueError(f"places must be an integer from 0 to {MICRO_PLACES}")
+    return 10 ** (MICRO_PLACES - places)
+
+
+def rounded_total(total: str, places: int) -> Column:
+    """A total in millionths (column name) rounded to ``places``, ties away from zero."""
+    unit = _check_places(places)
+    q = F.expr(f"(2 * abs({total}) + {unit}) div {2 * unit}")
+    return (F.signum(F.col(total)) * q).cast("double") / F.lit(float(10**places))
+
+
+def rounded_mean(total: str, count: str, places: int) -> Column:
+    """``total / count`` (millionths, column names) rounded to ``places``, ties away from zero.
+
+    Null when ``count`` is zero (a bucket with no valid reading).
+    """
+    unit = _check_places(places)
+    q = F.expr(f"(2 * abs({total}) + {unit} * {count}) div (2 * {unit} * {count})")
+    value = (F.signum(F.col(total)) * q).cast("double") / F.lit(float(10**places))
+    return F.when(F.col(count) > 0, value)
 
 
 def round_half_up(c: Column | str, places: int) -> Column:

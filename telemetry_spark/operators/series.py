@@ -17,7 +17,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetry_spark.functions import bound_literal, exact, in_time_range, nan_to_null, round_half_up, time_bucket
+from telemetry_spark.functions import (
+    bound_literal,
+    in_time_range,
+    micro_to_exact,
+    micro_units,
+    nan_to_null,
+    round_half_up,
+    rounded_mean,
+    rounded_total,
+    time_bucket,
+)
 from telemetry_spark.operators.catalog import catalog_points, point_extents, site_catalog
 from telemetry_spark.operators.joins import bounded_broadcast, skew_aware_join
 from telemetry_spark.sources.tables import Telemetry
@@ -63,18 +73,17 @@ def bucket_aggregates(
     to_date=None,
     points: DataFrame | None = None,
 ) -> DataFrame:
-    """Per (point, bucket): exact total, exact mean and count of valid values.
+    """Per (point, bucket): total of valid values in millionths and their count.
 
     ``points`` (a broadcastable one-column frame) restricts the scan to
     those points with a map-side semi join before anything is shuffled.
     """
     lo, hi = bound_literal(from_date), bound_literal(to_date)
-    s = in_time_range(samples, lo, hi).select("point", "dt", exact("sample_value").alias("v"))
+    s = in_time_range(samples, lo, hi).select("point", "dt", micro_units("sample_value").alias("v"))
     if points is not None:
         s = s.join(points, "point", "left_semi")
     return s.groupBy("point", time_bucket("dt", code, period).alias("date_time")).agg(
         F.sum("v").alias("total"),
-        F.avg("v").alias("mean"),
         F.count("v").alias("n_values"),
     )
 
@@ -127,16 +136,13 @@ def resample(
 
     label_side = F.broadcast(labels) if small is not None else labels
     joined = buckets.join(label_side, "point", "inner")
-    exact_value = F.when(F.col("mtype").isin(totals), F.col("total")).otherwise(F.col("mean"))
-    cols = [
-        "ext_site_id",
-        "mtype",
-        "point",
-        "date_time",
-        round_half_up(exact_value, places).alias("value"),
-    ]
+    is_total = F.col("mtype").isin(totals)
+    value = F.when(is_total, rounded_total("total", places)).otherwise(rounded_mean("total", "n_values", places))
+    cols = ["ext_site_id", "mtype", "point", "date_time", value.alias("value")]
     if keep_exact:
-        cols.append(exact_value.alias("exact_value"))
+        exact_total = micro_to_exact("total")
+        exact_mean = F.when(F.col("n_values") > 0, exact_total / F.col("n_values"))
+        cols.append(F.when(is_total, exact_total).otherwise(exact_mean).alias("exact_value"))
     return joined.select(*cols)
 
 
@@ -197,18 +203,29 @@ def series_aligned(
 
 
 def rainfall_totals(telemetry: Telemetry, sum_types: Iterable[str] = SUM_TYPES, places: int = 3) -> DataFrame:
-    """Whole-history total per cataloged rainfall series with samples."""
+    """Whole-history total per cataloged rainfall series with samples.
+
+    Totals are summed per (point, day) in 64-bit millionths, then per point
+    as exact decimals, so a long history cannot overflow.
+    """
     labels = catalog_points(telemetry).filter(F.col("mtype").isin([t.lower() for t in sum_types]))
-    per_point = telemetry.samples.groupBy("point").agg(
-        F.sum(exact("sample_value")).alias("total"),
-        F.count(nan_to_null("sample_value")).alias("n_readings"),
+    per_day = telemetry.samples.groupBy("point", time_bucket("dt", "D").alias("day")).agg(
+        F.sum(micro_units("sample_value")).alias("total"),
+        F.count(nan_to_null("sample_value")).alias("n"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
     )
+    per_point = per_day.groupBy("point").agg(
+        F.sum(F.col("total").cast("decimal(38,0)")).alias("total"),
+        F.sum("n").alias("n_readings"),
+        F.min("first_dt").alias("first_dt"),
+        F.max("last_dt").alias("last_dt"),
+    )
+    exact_total = F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,0)")) / F.lit(10**6)
     return labels.join(per_point, "point", "inner").select(
         "ext_site_id",
         "point",
-        round_half_up(F.coalesce("total", F.lit(0).cast("decimal(38,8)")), places).alias("total"),
+        round_half_up(exact_total, places).alias("total"),
         "n_readings",
         "first_dt",
         "last_dt",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetry_spark.functions import exact, nan_to_null, round_half_up, time_bucket
+from telemetry_spark.functions import micro_units, nan_to_null, rounded_mean, rounded_total, time_bucket
 from telemetry_spark.operators.catalog import catalog_points
 from telemetry_spark.operators.ingest import SAMPLE_COLUMNS, classify_samples, known_points
 from telemetry_spark.operators.merge import (
@@ -90,20 +90,23 @@ def daily_series_stream(
 ) -> StreamingQuery:
     """Keep the daily (site, type) series table current.
 
-    The state store holds the exact total, mean and count per (point, day);
+    The state store holds the exact total (in millionths) and the count of
+    valid readings per (point, day);
     each batch relabels the updated days with the static catalog and
     replaces them in the output table, partitioned by month.
     """
     labels = catalog_points(telemetry).select("ext_site_id", "mtype", "point").checkpoint()
     buckets = stream.groupBy("point", time_bucket("dt", "D").alias("date_time")).agg(
-        F.sum(exact("sample_value")).alias("total"),
-        F.avg(exact("sample_value")).alias("mean"),
+        F.sum(micro_units("sample_value")).alias("total"),
+        F.count(micro_units("sample_value")).alias("n_values"),
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        value = F.when(F.col("mtype").isin(list(SUM_TYPES)), F.col("total")).otherwise(F.col("mean"))
+        value = F.when(F.col("mtype").isin(list(SUM_TYPES)), rounded_total("total", places)).otherwise(
+            rounded_mean("total", "n_values", places)
+        )
         rows = batch.join(labels, "point", "inner").select(
-            "ext_site_id", "mtype", "point", "date_time", round_half_up(value, places).alias("value")
+            "ext_site_id", "mtype", "point", "date_time", value.alias("value")
         )
         merge_partitioned(
             rows,

@@ -12,6 +12,8 @@ from telemetry_spark.functions import (
     blank_to_null,
     exact,
     round_half_up,
+    rounded_mean,
+    rounded_total,
     starts_with_digit,
     strip_ws,
     time_bucket,
@@ -97,7 +99,7 @@ def test_bucket_rejects_bad_arguments(bad):
 
 @pytest.mark.parametrize(
     "value,places,expected",
-    [(2.0005, 3, 2.001), (-2.0005, 3, -2.001), (2.0004999, 3, 2.0), (0.125, 2, 0.13), (1e3, 3, 1000.0)],
+    [(2.0005, 3, 2.001), (-2.0005, 3, -2.001), (2.000499, 3, 2.0), (0.125, 2, 0.13), (1e3, 3, 1000.0)],
 )
 def test_round_half_up_is_exact(spark, value, places, expected):
     assert one(spark, round_half_up(exact("v"), places), value, "v double") == expected
@@ -105,4 +107,19 @@ def test_round_half_up_is_exact(spark, value, places, expected):
 
 def test_exact_turns_nan_into_null(spark):
     assert one(spark, exact("v"), float("nan"), "v double") is None
-    assert one(spark, exact("v"), 8.05, "v double") == Decimal("8.05000000")
+    assert one(spark, exact("v"), 8.05, "v double") == Decimal("8.05")
+
+
+@pytest.mark.parametrize(
+    "total,count,places,expected",
+    [(1500, 3, 3, 0.001), (-1500, 3, 3, -0.001), (1499, 3, 3, 0.0), (2000001, 2, 3, 1.0), (7, 2, 6, 4e-06), (0, 0, 3, None)],
+)
+def test_rounded_mean_is_exact(spark, total, count, places, expected):
+    df = spark.createDataFrame([(total, count)], "t long, n long")
+    assert df.select(rounded_mean("t", "n", places).alias("r")).first()["r"] == expected
+
+
+@pytest.mark.parametrize("total,places,expected", [(500, 3, 0.001), (-500, 3, -0.001), (499, 3, 0.0), (123456789, 2, 123.46)])
+def test_rounded_total_is_exact(spark, total, places, expected):
+    df = spark.createDataFrame([(total,)], "t long")
+    assert df.select(rounded_total("t", places).alias("r")).first()["r"] == expected
