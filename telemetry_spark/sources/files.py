@@ -60,7 +60,9 @@ _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet, optionally partitioned by columns."""
     if not partition_by:
-        df.write.mode(mode).parquet(path)
+        # A round-robin rebalance lets adaptive execution size the output
+        # files: small results become a few files, large ones are split.
+        df.hint("rebalance").write.mode(mode).parquet(path)
         return
     with session_conf(df.sparkSession, _PARTITIONED_WRITE):
         df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
