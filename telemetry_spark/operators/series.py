@@ -308,12 +308,14 @@ def raw_series_range(telemetry: Telemetry, mtypes, from_date, to_date) -> DataFr
 
 
 def value_quantiles(
-    telemetry: Telemetry, quantiles=(0.05, 0.5, 0.95), accuracy: int = 10_000
+    telemetry: Telemetry, quantiles=(0.05, 0.5, 0.95), accuracy: int = 1_000
 ) -> DataFrame:
     """Approximate percentiles of every catalog row's valid readings.
 
     ``percentile_approx`` merges per-task sketches, so no group is ever
-    gathered whole; with accuracy 10,000 the rank error is at most n/10,000.
+    gathered whole; with accuracy 1,000 the rank error is at most n/1,000,
+    ten times inside a one-percent rank tolerance, while each sketch stays
+    a few kilobytes.
     """
     valid = telemetry.samples.select("point", nan_to_null("sample_value").alias("v")).filter(
         F.col("v").isNotNull()

@@ -64,6 +64,11 @@ def series_monthly(spark: SparkSession, base: str) -> DataFrame:
     return se.resample(load_telemetry(spark, base), "M", 1)
 
 
+def series_quarterly(spark: SparkSession, base: str) -> DataFrame:
+    """Quarterly series (January, April, July, October starts) of every catalog row."""
+    return se.resample(load_telemetry(spark, base), "Q", 1)
+
+
 def series_yearly(spark: SparkSession, base: str) -> DataFrame:
     """Yearly series of every catalog row."""
     return se.resample(load_telemetry(spark, base), "A", 1)
@@ -194,6 +199,7 @@ SERIES_2DAY_SQL = _series_sql(f"time_bucket(INTERVAL 2 DAY, dt, {_ORIGIN})")
 SERIES_WEEKLY_SQL = _series_sql(f"time_bucket(INTERVAL 7 DAY, dt, {_ORIGIN})")
 SERIES_MONTHLY_SQL = _series_sql("date_trunc('month', dt)")
 SERIES_YEARLY_SQL = _series_sql("date_trunc('year', dt)")
+SERIES_QUARTERLY_SQL = _series_sql("date_trunc('quarter', dt)")
 SERIES_MIN_COUNT_BUCKET_SQL = _series_sql("date_trunc('day', dt)", having="HAVING count(iv) >= 24")
 SERIES_RANGE_SQL = _series_sql(
     "date_trunc('day', dt)",

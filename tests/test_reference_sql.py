@@ -39,6 +39,7 @@ CASES = {
     "series_weekly": (sj.series_weekly, sj.SERIES_WEEKLY_SQL),
     "series_monthly": (sj.series_monthly, sj.SERIES_MONTHLY_SQL),
     "series_yearly": (sj.series_yearly, sj.SERIES_YEARLY_SQL),
+    "series_quarterly": (sj.series_quarterly, sj.SERIES_QUARTERLY_SQL),
     "series_range": (sj.series_range, sj.SERIES_RANGE_SQL),
     "series_min_count_series": (sj.series_min_count_series, sj.SERIES_MIN_COUNT_SERIES_SQL),
     "series_min_count_bucket": (sj.series_min_count_bucket, sj.SERIES_MIN_COUNT_BUCKET_SQL),
