@@ -105,8 +105,10 @@ def orphan_samples(spark: SparkSession, base: str) -> DataFrame:
 # the tables registered as views under their names.  Tests compare each job
 # with its statement.
 
-# Leading or trailing white space, including Unicode separators.
-_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+# One white-space character in DuckDB's regular expressions, including
+# Unicode separators (no-break space and the like).
+WS_CLASS_SQL = r"[\s\x{0B}\x{85}\p{Z}]"
+_WS = WS_CLASS_SQL
 
 CATALOG_CTE_SQL = rf"""
 WITH s AS (

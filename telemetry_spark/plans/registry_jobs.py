@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetry_spark.operators.registry import plan_registration, registered_catalog
 from telemetry_spark.plans.catalog_jobs import CATALOG_CTE_SQL as _CTE
+from telemetry_spark.plans.catalog_jobs import WS_CLASS_SQL as _WS
 from telemetry_spark.sources import append_table, load_telemetry, read_table, run_folder, write_table
 from telemetry_spark.sources.tables import SCHEMAS
 
@@ -84,7 +85,6 @@ def register_catalog(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the registration jobs.
 
-_WS = r"[\s\x{0B}\x{85}\p{Z}]"
 
 _DECISIONS_CTE = _CTE + rf"""
 , req AS (SELECT request_id, ext_site_id, ref_point, new_mtype, lower(new_mtype) AS lname FROM type_requests)

@@ -48,6 +48,21 @@ def _start(stream: DataFrame, sink, checkpoint: str, mode: str, available_now: b
     return writer.start()
 
 
+def ingest_batch(batch: DataFrame, batch_id: int, known: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Load one micro-batch; running it again with the same id changes nothing."""
+    marked = classify_samples(batch, known).persist()
+    write_table(
+        marked.filter(F.col("reason").isNotNull()),
+        f"{quarantine_path}/batch={batch_id}",
+        mode="overwrite",
+    )
+    clean = marked.filter(F.col("reason").isNull()).select(
+        "point", "dt", nan_to_null("sample_value").alias("sample_value")
+    )
+    merge_partitioned(clean, clean_path, SAMPLE_COLUMNS, lambda: F.to_date("dt"), add_distinct)
+    marked.unpersist()
+
+
 def ingest_stream(
     stream: DataFrame,
     points: DataFrame,
@@ -65,17 +80,7 @@ def ingest_stream(
     known = known_points(points).checkpoint()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        marked = classify_samples(batch, known).persist()
-        write_table(
-            marked.filter(F.col("reason").isNotNull()),
-            f"{quarantine_path}/batch={batch_id}",
-            mode="overwrite",
-        )
-        clean = marked.filter(F.col("reason").isNull()).select(
-            "point", "dt", nan_to_null("sample_value").alias("sample_value")
-        )
-        merge_partitioned(clean, clean_path, SAMPLE_COLUMNS, lambda: F.to_date("dt"), add_distinct)
-        marked.unpersist()
+        ingest_batch(batch, batch_id, known, clean_path, quarantine_path)
 
     return _start(stream, sink, checkpoint, "append", available_now)
 

@@ -144,3 +144,24 @@ def test_daily_coverage(edge):
 def test_raw_series_range_repeats_per_alias(edge):
     got = se.raw_series_range(edge, ["rainfall depth"], "2024-03-01", "2024-03-01 01:00:00").collect()
     assert sorted((r.ext_site_id, r.sample_value) for r in got) == [("777", 2.0), ("M20/0100", 2.0)]
+
+
+def test_wide_unpivots_to_long_on_stored_tables(spark, small_tables):
+    from telemetry_spark.sources import load_telemetry
+
+    tel = load_telemetry(spark, small_tables)
+    long = se.resample(tel, "D")
+    labels = catalog_points(tel)
+    wide = se.series_wide(long, labels)
+    cols = [c for c in wide.columns if c != "date_time"]
+    stacked = {(c, r.date_time, r[c]) for r in wide.collect() for c in cols if r[c] is not None}
+    pair_points = {}
+    for r in labels.select("ext_site_id", "mtype", "point").distinct().collect():
+        pair_points.setdefault((r.ext_site_id, r.mtype), set()).add(r.point)
+
+    def name(r):
+        key = f"{r.ext_site_id}__{r.mtype or ''}"
+        return f"{key}__{r.point}" if len(pair_points[(r.ext_site_id, r.mtype)]) > 1 else key
+
+    assert stacked == {(name(r), r.date_time, r.value) for r in long.collect() if r.value is not None}
+    assert wide.count() == long.select("date_time").distinct().count()
