@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_spark.sources.files import checkpointed
+
 # A label side with at most this many rows (a few tens of bytes each) is
 # shipped to every task; beyond it the plan falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 500_000
@@ -56,14 +58,13 @@ def skew_aware_join(
     if side is not None:
         return big.join(side, key, how)
     threshold = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    hot = (
+    hot = checkpointed(
         big.groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= threshold)
         .orderBy(F.desc("n"))
         .limit(MAX_HOT_KEYS)
         .select(key)
-        .checkpoint()
     )
     if hot.isEmpty():
         return big.join(small, key, how)

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from telemetry_spark.functions import strip_ws
 from telemetry_spark.operators.catalog import catalog_points
+from telemetry_spark.sources.files import checkpointed
 from telemetry_spark.sources.tables import Telemetry
 
 
@@ -157,7 +158,7 @@ def plan_registration(
         "tree_index",
     )
     if materialize:
-        decided = decided.checkpoint()
+        decided = checkpointed(decided)
     decisions = decided.select(
         "request_id",
         F.col("reason").isNull().alias("accepted"),

@@ -30,6 +30,7 @@ from telemetry_spark.functions import (
 )
 from telemetry_spark.operators.catalog import catalog_points, point_extents, site_catalog
 from telemetry_spark.operators.joins import bounded_broadcast, skew_aware_join
+from telemetry_spark.sources.files import checkpointed
 from telemetry_spark.sources.tables import Telemetry
 
 # Measurement types whose buckets are totals rather than means (compared
@@ -120,7 +121,7 @@ def resample(
     if extents is None and (from_date is not None or to_date is not None):
         # The labels then depend on extents over all samples; store them
         # once instead of recomputing that aggregate for every use below.
-        labels = labels.checkpoint()
+        labels = checkpointed(labels)
 
     label_points = labels.select("point").distinct()
     small = bounded_broadcast(label_points)

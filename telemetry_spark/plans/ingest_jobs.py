@@ -9,7 +9,7 @@ from telemetry_spark.operators.catalog import point_extents
 from telemetry_spark.operators.ingest import SAMPLE_COLUMNS, split_samples
 from telemetry_spark.operators.merge import EXTENT_COLUMNS, merge_extents, merge_samples
 from telemetry_spark.sources.files import read_parquet_table
-from telemetry_spark.sources import read_table, run_folder, write_table
+from telemetry_spark.sources import checkpointed, read_table, run_folder, write_table
 
 
 def write_clean_samples(clean: DataFrame, path: str) -> None:
@@ -49,7 +49,7 @@ UPSERT_STORE_BEFORE, UPSERT_BATCH_FROM = "2024-01-01 00:00:00", "2023-07-01 00:0
 def samples_upsert(spark: SparkSession, base: str) -> DataFrame:
     """One value per (point, dt): build the store, merge a batch, merge it again."""
     clean = split_samples(read_table(spark, base, "samples"), read_table(spark, base, "points")).clean
-    clean = clean.checkpoint()
+    clean = checkpointed(clean)
     path = run_folder(spark, "samples_upsert") + "/store"
     merge_samples(clean.filter(F.col("dt") < F.lit(UPSERT_STORE_BEFORE).cast("timestamp_ntz")), path)
     batch = clean.filter(F.col("dt") >= F.lit(UPSERT_BATCH_FROM).cast("timestamp_ntz"))

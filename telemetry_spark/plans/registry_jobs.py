@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetry_spark.operators.registry import plan_registration, registered_catalog
 from telemetry_spark.plans.catalog_jobs import CATALOG_CTE_SQL as _CTE
 from telemetry_spark.plans.catalog_jobs import WS_CLASS_SQL as _WS
-from telemetry_spark.sources import append_table, load_telemetry, read_table, run_folder, write_table
+from telemetry_spark.sources import append_table, checkpointed, load_telemetry, read_table, run_folder, write_table
 from telemetry_spark.sources.tables import SCHEMAS
 
 
@@ -36,8 +36,8 @@ def run_registration(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
     # The decided batch is stored; the row sets below are small and are
     # stored too, before the tables they were derived from change.
-    new_objects = plan.new_objects.checkpoint()
-    new_points = plan.new_points.checkpoint()
+    new_objects = checkpointed(plan.new_objects)
+    new_points = checkpointed(plan.new_points)
     write_table(plan.rejected, f"{root}/rejected")
     rejected = spark.read.parquet(f"{root}/rejected")
 

@@ -9,6 +9,7 @@ from telemetry_spark.sources.tables import (
 )
 from telemetry_spark.sources.files import (
     append_table,
+    checkpointed,
     overwrite_partitions,
     read_csv,
     read_parquet_table,
@@ -25,6 +26,7 @@ __all__ = [
     "read_table",
     "table_path",
     "append_table",
+    "checkpointed",
     "overwrite_partitions",
     "read_csv",
     "read_parquet_table",

@@ -8,6 +8,7 @@ so nothing is ever deleted or overwritten by accident.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,17 +18,34 @@ from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, as configured for the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``).  Only a
+    local-mode session without one gets a fresh folder of its own, since
+    there every task runs on this machine.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="telemetry-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, cutting its lineage.
+
+    The data survives the loss of any executor, and later plans read it
+    instead of recomputing (or re-reading tables that have since changed).
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for the tables one run of ``job`` writes."""
     return f"{shared_folder(spark)}/telemetry/{job}/{uuid.uuid4().hex}"

@@ -30,7 +30,7 @@ from telemetry_spark.operators.merge import (
     replace_by_key,
 )
 from telemetry_spark.operators.series import SERIES_COLUMNS, SUM_TYPES
-from telemetry_spark.sources.files import write_table
+from telemetry_spark.sources.files import checkpointed, write_table
 from telemetry_spark.sources.tables import SCHEMAS, Telemetry
 
 
@@ -77,7 +77,7 @@ def ingest_stream(
     batches collapse; each batch's quarantined rows go to a folder named by
     batch id and are overwritten if the batch is replayed.
     """
-    known = known_points(points).checkpoint()
+    known = checkpointed(known_points(points))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, known, clean_path, quarantine_path)
@@ -100,7 +100,7 @@ def daily_series_stream(
     each batch relabels the updated days with the static catalog and
     replaces them in the output table, partitioned by month.
     """
-    labels = catalog_points(telemetry).select("ext_site_id", "mtype", "point").checkpoint()
+    labels = checkpointed(catalog_points(telemetry).select("ext_site_id", "mtype", "point"))
     buckets = stream.groupBy("point", time_bucket("dt", "D").alias("date_time")).agg(
         F.sum(micro_units("sample_value")).alias("total"),
         F.count(micro_units("sample_value")).alias("n_values"),
