@@ -24,7 +24,7 @@ from telemetry_spark.operators.catalog import catalog_points
 from telemetry_spark.operators.ingest import SAMPLE_COLUMNS, classify_samples, known_points
 from telemetry_spark.operators.merge import (
     EXTENT_COLUMNS,
-    add_distinct,
+    append_new_rows,
     merge_daily_values,
     merge_partitioned,
     replace_by_key,
@@ -59,7 +59,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, known: DataFrame, clean_path:
     clean = marked.filter(F.col("reason").isNull()).select(
         "point", "dt", nan_to_null("sample_value").alias("sample_value")
     )
-    merge_partitioned(clean, clean_path, SAMPLE_COLUMNS, lambda: F.to_date("dt"), add_distinct)
+    append_new_rows(clean, clean_path, SAMPLE_COLUMNS, lambda: F.to_date("dt"))
     marked.unpersist()
 
 
@@ -73,9 +73,10 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Load streamed readings into the clean store, quarantining bad rows.
 
-    Clean rows are set-merged into day partitions, so exact repeats across
-    batches collapse; each batch's quarantined rows go to a folder named by
-    batch id and are overwritten if the batch is replayed.
+    Only clean rows the store lacks are appended to its day partitions, so
+    exact repeats across batches collapse and a replayed batch adds
+    nothing; each batch's quarantined rows go to a folder named by batch id
+    and are overwritten if the batch is replayed.
     """
     known = checkpointed(known_points(points))
 
