@@ -117,11 +117,10 @@ def resample(
     if min_count_scope not in ("series", "bucket"):
         raise ValueError("min_count_scope must be 'series' or 'bucket'")
     totals = [t.lower() for t in sum_types]
-    labels = series_labels(telemetry, mtypes, sites, from_date, to_date, extents)
-    if extents is None and (from_date is not None or to_date is not None):
-        # The labels then depend on extents over all samples; store them
-        # once instead of recomputing that aggregate for every use below.
-        labels = checkpointed(labels)
+    # The labels are used three times below (size check, semi join, label
+    # join) and, with a date range, depend on extents over all samples;
+    # storing them once keeps the catalog joins from being recomputed.
+    labels = checkpointed(series_labels(telemetry, mtypes, sites, from_date, to_date, extents))
 
     label_points = labels.select("point").distinct()
     small = bounded_broadcast(label_points)
@@ -299,7 +298,7 @@ def raw_series_range(telemetry: Telemetry, mtypes, from_date, to_date) -> DataFr
     labels are broadcast when their size is proven small; otherwise hot
     points are joined map-side and only the rest is shuffled.
     """
-    labels = catalog_points(telemetry, mtypes=mtypes).select("ext_site_id", "mtype", "point")
+    labels = checkpointed(catalog_points(telemetry, mtypes=mtypes).select("ext_site_id", "mtype", "point"))
     lo, hi = bound_literal(from_date), bound_literal(to_date)
     s = in_time_range(telemetry.samples, lo, hi).select(
         "point", "dt", nan_to_null("sample_value").alias("sample_value")
