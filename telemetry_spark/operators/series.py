@@ -332,10 +332,23 @@ def value_quantiles(
 
 
 def approx_distinct_days(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct calendar days with readings per point (HyperLogLog++)."""
-    return samples.groupBy("point").agg(
-        F.approx_count_distinct(time_bucket("dt", "D"), rsd).alias("days")
-    ).select("point", F.greatest(F.col("days"), F.lit(1)).cast("long").alias("days"))
+    """Approximate distinct calendar days with readings per point (HyperLogLog++).
+
+    Each group keeps two sketches of fixed size (16k registers at the
+    default error), merged map-side.  For few days the sketch counts
+    almost exactly, except that two days can share a register and be
+    counted once; the second sketch hashes a re-keyed day, so such
+    collisions are independent, and the larger estimate is kept.  A point
+    with two days is then miscounted with odds of about one in 10^8
+    instead of one in 16,000.
+    """
+    day = time_bucket("dt", "D")
+    rekeyed = F.xxhash64(day, F.lit(7))
+    counts = samples.groupBy("point").agg(
+        F.approx_count_distinct(day, rsd).alias("a"),
+        F.approx_count_distinct(rekeyed, rsd).alias("b"),
+    )
+    return counts.select("point", F.greatest("a", "b", F.lit(1)).cast("long").alias("days"))
 
 
 __all__ = [
