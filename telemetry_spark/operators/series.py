@@ -1,9 +1,11 @@
 """Resampling raw readings into per-site, per-type time series.
 
-The plan is: scan samples (range pushed to Parquet), optionally keep only
-points of the selected catalog rows, floor each reading to its bucket,
-aggregate per (point, bucket) with sum, mean and count in one pass, and
-only then attach the (ext_site_id, mtype) labels.  Labelling after the
+The plan is: scan samples (range pushed to Parquet), keep only points of
+the selected catalog rows (a broadcast semi join when their number is
+proven small), floor each reading to its bucket, aggregate per (point,
+bucket) the exact total in millionths and the count of valid readings in
+one pass, and only then attach the (ext_site_id, mtype) labels and turn
+totals into rounded sums or means.  Labelling after the
 aggregate keeps a point listed under two aliases from being counted twice
 and means the shuffle carries one row per bucket, not per reading.  The
 hot point of a skewed table spreads over its buckets and is combined
@@ -129,11 +131,16 @@ def resample(
     if min_count is not None and min_count_scope == "bucket":
         buckets = buckets.filter(F.col("n_values") >= min_count)
     if min_count is not None and min_count_scope == "series":
+        # Runs on bucket rows, so even the busiest point holds only as many
+        # rows as it has buckets.
         per_point = Window.partitionBy("point")
         buckets = buckets.withColumn(
             "n_buckets", F.count(F.when(F.col("n_values") > 0, F.lit(1))).over(per_point)
         ).filter(F.col("n_buckets") >= min_count)
 
+    # A point carries at most two labels (its object's own id, or the at
+    # most two aliases of its site), so the labels are bounded whenever
+    # their points are.
     label_side = F.broadcast(labels) if small is not None else labels
     joined = buckets.join(label_side, "point", "inner")
     is_total = F.col("mtype").isin(totals)
