@@ -12,24 +12,21 @@ from telemetry_spark.sources.files import read_parquet_table
 from telemetry_spark.sources import load_telemetry, run_folder, write_table
 
 
-def write_series(long: DataFrame, path: str, granularity: str = "month") -> DataFrame:
+def write_series(long: DataFrame, path: str, granularity: str = "day") -> DataFrame:
     """Store a long series as Parquet partitioned by date and read it back.
 
-    The partition column ``date`` is the calendar date of ``date_time``
-    truncated to ``granularity`` (``day``, ``month`` or ``year``).  A daily
-    series holds one row per series and day, so day partitions make one
-    small file per day; month partitions keep files large while range reads
-    on ``date`` still prune.  A rebalance on the partition value lets
-    adaptive execution give each partition one task and split a partition
-    that is too large for one, so file count and file size stay bounded.
+    The partition column ``date`` is the calendar date of ``date_time``,
+    or its first day of month or year for coarser ``granularity``.  At
+    scale one day of a daily series holds one row per point, so day
+    partitions stay large while range reads on ``date`` prune everything
+    else; coarser partitions suit small stores with few rows per day.
     """
     if granularity not in ("day", "month", "year"):
         raise ValueError("granularity must be 'day', 'month' or 'year'")
     spark = long.sparkSession
     day = F.to_date("date_time")
     part = day if granularity == "day" else F.trunc(day, granularity)
-    dated = long.withColumn("date", part)
-    write_table(dated, path, partition_by=["date"])
+    write_table(long.withColumn("date", part), path, partition_by=["date"])
     return read_parquet_table(spark, path).select(*se.SERIES_COLUMNS)
 
 
