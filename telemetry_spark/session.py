@@ -5,7 +5,8 @@ The settings are the ones the plans rely on at scale: adaptive execution
 behaviour, UTC as session time zone (all times are ``timestamp_ntz``, so
 results do not depend on it, but logs and casts stay predictable) and the
 RocksDB state store for streaming aggregates whose state is as large as
-their output table.
+their output table.  Checkpointed intermediates are cleaned up once
+unreferenced; written tables are never removed.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.ui.enabled": "false",
+    # Checkpointed intermediates are removed once no plan refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
