@@ -114,6 +114,13 @@ def series_wide_all(spark: SparkSession, base: str) -> DataFrame:
     return se.series_wide(long, catalog_points(tel))
 
 
+def series_wide_selected(spark: SparkSession, base: str) -> DataFrame:
+    """Daily flow, level and rainfall of the chosen sites pivoted wide, one column per (site, type)."""
+    tel = load_telemetry(spark, base)
+    long = se.resample(tel, "D", 1, mtypes=SELECTED_MTYPES, sites=SELECTED_SITES)
+    return se.series_wide(long, se.series_labels(tel, SELECTED_MTYPES, SELECTED_SITES))
+
+
 ALIGN_A, ALIGN_B = ("168440", "flow"), ("168440", "water level")
 
 

@@ -165,3 +165,13 @@ def test_wide_unpivots_to_long_on_stored_tables(spark, small_tables):
 
     assert stacked == {(name(r), r.date_time, r.value) for r in long.collect() if r.value is not None}
     assert wide.count() == long.select("date_time").distinct().count()
+
+
+def test_wide_selected_job_unpivots_to_selected_long(spark, small_tables):
+    from telemetry_spark.plans import series_jobs as sj
+
+    wide = sj.series_wide_selected(spark, small_tables)
+    long = sj.series_selected(spark, small_tables)
+    cols = [c for c in wide.columns if c != "date_time"]
+    stacked = sorted((r.date_time, r[c]) for r in wide.collect() for c in cols if r[c] is not None)
+    assert stacked == sorted((r.date_time, r.value) for r in long.collect() if r.value is not None)
