@@ -39,3 +39,12 @@ def test_session_settings_apply(spark):
 
     session = build_session("telemetry-tests")
     assert session.conf.get("spark.sql.adaptive.skewJoin.enabled") == SETTINGS["spark.sql.adaptive.skewJoin.enabled"]
+
+
+def test_command_line_lists_every_job():
+    from telemetry_spark.plans.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ("series_daily", "site_catalog", "register_mtypes", "weather_table", "samples_ingest", "extents_refresh"):
+        assert name in jobs
+    assert "write_series" not in jobs and "run_registration" not in jobs
