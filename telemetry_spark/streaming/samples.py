@@ -93,20 +93,30 @@ def daily_series_stream(
     checkpoint: str,
     places: int = 3,
     available_now: bool = True,
+    granularity: str = "day",
 ) -> StreamingQuery:
     """Keep the daily (site, type) series table current.
 
+    Each batch rewrites the output partitions it touches, so partitions
+    follow ``granularity`` (``day`` for a live feed whose batches touch a
+    day or two; ``month`` when batches span long periods).
+
     The state store holds the exact total (in millionths) and the count of
-    valid readings per (point, day);
-    each batch relabels the updated days with the static catalog and
-    replaces them in the output table, partitioned by month.
+    valid readings per (point, day); each batch relabels the updated days
+    with the static catalog and replaces them in the output table.
     """
+    if granularity not in ("day", "month"):
+        raise ValueError("granularity must be 'day' or 'month'")
     labels = checkpointed(catalog_points(telemetry).select("ext_site_id", "mtype", "point"))
     buckets = stream.groupBy("point", time_bucket("dt", "D").alias("date_time")).agg(
         F.sum(micro_units("sample_value")).alias("total"),
         F.count(micro_units("sample_value")).alias("n_values"),
     )
 
+    def partition():
+        day = F.to_date("date_time")
+        return day if granularity == "day" else F.trunc(day, "month")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         value = F.when(F.col("mtype").isin(list(SUM_TYPES)), rounded_total("total", places)).otherwise(
             rounded_mean("total", "n_values", places)
@@ -118,7 +128,7 @@ def daily_series_stream(
             rows,
             output_path,
             SERIES_COLUMNS,
-            lambda: F.trunc(F.to_date("date_time"), "month"),
+            partition,
             replace_by_key(["ext_site_id", "point", "date_time"]),
         )
 
