@@ -52,3 +52,16 @@ def test_extents_stream_over_files(spark, edge):
     from telemetry_spark.operators.catalog import point_extents
 
     assert got == rows(point_extents(edge.samples))
+
+
+def test_daily_series_stream_equals_batch_series(spark, edge):
+    from telemetry_spark.operators import series as se
+
+    root = run_folder(spark, "series_stream_test")
+    # Land the readings in three files, the last one holding the earliest hours (late data).
+    for i, cond in enumerate(["hour(dt) >= 7", "hour(dt) between 2 and 6", "hour(dt) < 2"]):
+        write_table(edge.samples.filter(cond), f"{root}/landing/part{i}", mode="overwrite")
+    stream = st.read_stream(spark, f"{root}/landing/*", "samples", files_per_batch=1)
+    st.daily_series_stream(stream, edge, f"{root}/series", f"{root}/checkpoint").awaitTermination()
+    got = rows(read_parquet_table(spark, f"{root}/series").select(*se.SERIES_COLUMNS))
+    assert got == rows(se.resample(edge, "D"))
