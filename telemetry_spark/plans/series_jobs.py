@@ -12,16 +12,34 @@ from telemetry_spark.sources.files import read_parquet_table
 from telemetry_spark.sources import load_telemetry, run_folder, write_table
 
 
+# Rows a stored partition should hold at least before a finer date
+# granularity is chosen (about tens of megabytes of Parquet).
+ROWS_PER_PARTITION = 1_000_000
+_DAYS_PER = {"day": 1, "month": 30, "year": 365}
+
+
+def store_granularity(series_count: int, bucket_days: float = 1.0) -> str:
+    """The finest of day, month and year whose partitions hold enough rows.
+
+    A stored series holds about ``series_count / bucket_days`` rows per
+    day, so a catalog of millions of series gets day partitions while a
+    small one is not split into thousands of tiny folders.
+    """
+    per_day = series_count / bucket_days
+    for granularity in ("day", "month"):
+        if per_day * _DAYS_PER[granularity] >= ROWS_PER_PARTITION:
+            return granularity
+    return "year"
+
+
 def write_series(long: DataFrame, path: str, granularity: str = "day") -> DataFrame:
     """Store a long series as Parquet partitioned by date and read it back.
 
     The partition column ``date`` is the calendar date of ``date_time``,
-    or its first day of month or year for coarser ``granularity``.  At
-    scale one day of a daily series holds one row per point, so day
-    partitions stay large while range reads on ``date`` prune everything
-    else; coarser partitions suit small stores with few rows per day.
+    or the first day of its month or year for coarser ``granularity``;
+    range reads on ``date`` prune every other partition either way.
     """
-    if granularity not in ("day", "month", "year"):
+    if granularity not in _DAYS_PER:
         raise ValueError("granularity must be 'day', 'month' or 'year'")
     spark = long.sparkSession
     day = F.to_date("date_time")
@@ -31,9 +49,15 @@ def write_series(long: DataFrame, path: str, granularity: str = "day") -> DataFr
 
 
 def series_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Daily series of every catalog row, stored partitioned by date."""
-    long = se.resample(load_telemetry(spark, base), "D", 1)
-    return write_series(long, run_folder(spark, "series_daily"))
+    """Daily series of every catalog row, stored partitioned by date.
+
+    The date granularity of the partitions follows the number of series
+    (see ``store_granularity``), counted from the small catalog tables.
+    """
+    tel = load_telemetry(spark, base)
+    series_count = catalog_points(tel).select("ext_site_id", "point").count()
+    long = se.resample(tel, "D", 1)
+    return write_series(long, run_folder(spark, "series_daily"), store_granularity(series_count))
 
 
 def series_15min(spark: SparkSession, base: str) -> DataFrame:

@@ -175,3 +175,24 @@ def test_wide_selected_job_unpivots_to_selected_long(spark, small_tables):
     cols = [c for c in wide.columns if c != "date_time"]
     stacked = sorted((r.date_time, r[c]) for r in wide.collect() for c in cols if r[c] is not None)
     assert stacked == sorted((r.date_time, r.value) for r in long.collect() if r.value is not None)
+
+
+def test_store_granularity_follows_series_count():
+    from telemetry_spark.plans.series_jobs import store_granularity
+
+    assert store_granularity(5_000_000) == "day"
+    assert store_granularity(50_000) == "month"
+    assert store_granularity(2_000) == "year"
+    assert store_granularity(5_000_000, bucket_days=30) == "month"
+
+
+def test_stored_series_is_partitioned_by_date(spark, edge):
+    from telemetry_spark.plans.series_jobs import write_series
+    from telemetry_spark.sources import run_folder
+
+    for granularity, expected in (("day", {1, 2, 3}), ("month", {1}), ("year", {1})):
+        path = run_folder(spark, "stored_series_test")
+        back = write_series(se.resample(edge, "D"), path, granularity)
+        assert long_rows(back) == long_rows(se.resample(edge, "D"))
+        days = {r.date.day for r in spark.read.parquet(path).select("date").distinct().collect()}
+        assert days == expected
