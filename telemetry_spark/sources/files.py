@@ -116,29 +116,36 @@ def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+# Marker for null fields in exported CSV.  An empty field cannot be told
+# apart from an empty string on the way back, so nulls get their own mark
+# (the convention of database bulk loaders) and empty strings stay "".
+CSV_NULL = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, null_value: str = CSV_NULL) -> None:
     """Export ``df`` as CSV files with a header row into a new folder.
 
-    Timestamps are written with microseconds and nulls as empty fields, so a
-    read with the declared schema gives back the same values.
+    Timestamps are written with microseconds, nulls as ``null_value`` and
+    empty strings as a quoted empty field, so a read with the declared
+    schema gives back the same values.
     """
     (
         df.write.mode("errorifexists")
         .option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .option("nullValue", "")
+        .option("nullValue", null_value)
         .option("emptyValue", '""')
         .csv(path)
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, null_value: str = CSV_NULL) -> DataFrame:
     """Read CSV files with a header row using a declared schema (no type guessing)."""
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .option("nullValue", "")
+        .option("nullValue", null_value)
         .csv(path)
     )
