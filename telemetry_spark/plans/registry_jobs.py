@@ -1,7 +1,10 @@
 """Registration jobs: decide a batch of type requests and append the new rows.
 
-The working copies of ``objects`` and ``points`` live in a run folder under
-the shared checkpoint folder; the source tables are never modified.
+The job works on copies of ``objects`` and ``points`` in a run folder under
+the shared checkpoint folder, so the source tables are never modified.  To
+register against live tables, call ``plan_registration`` with
+``materialize=True`` and append its new points, then its new objects, to
+those tables with ``append_table``; no copy is needed.
 """
 
 from __future__ import annotations
