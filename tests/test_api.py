@@ -48,3 +48,10 @@ def test_command_line_lists_every_job():
     for name in ("series_daily", "site_catalog", "register_mtypes", "weather_table", "samples_ingest", "extents_refresh"):
         assert name in jobs
     assert "write_series" not in jobs and "run_registration" not in jobs
+
+
+def test_empty_and_tuple_selections(edge):
+    assert api.get_ts_data(edge, [], ["501"]).count() == 0
+    assert api.get_sites_mtypes(edge, mtypes=(), sites=None).count() == 0
+    assert api.get_sites_mtypes(edge, mtypes=None, sites=("501", "900")).count() == 3
+    assert api.get_sites_mtypes(edge, mtypes={"FLOW"}, sites={"501"}).count() == 1
