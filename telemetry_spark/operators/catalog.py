@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_spark.functions import blank_to_null, nan_to_null
+from telemetry_spark.functions import blank_to_null, bound_literal, nan_to_null
 from telemetry_spark.operators.sites import alias_candidates, site_aliases
 from telemetry_spark.sources.tables import Telemetry
 
@@ -188,8 +188,6 @@ def site_summary(catalog: DataFrame) -> DataFrame:
 
 def stale_series(catalog: DataFrame, cutoff) -> DataFrame:
     """Catalog rows whose last sample is before ``cutoff`` or that never reported."""
-    from telemetry_spark.functions import bound_literal
-
     cut = bound_literal(cutoff)
     return catalog.filter(F.col("to_date").isNull() | (F.col("to_date") < cut)).select(
         "ext_site_id",

@@ -14,6 +14,7 @@ map-side before the shuffle.
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -271,8 +272,6 @@ def latest_catalog_readings(telemetry: Telemetry) -> DataFrame:
 
 def daily_coverage(telemetry: Telemetry, year: int) -> DataFrame:
     """Share of the year's days on which each catalog row has a valid value."""
-    import calendar
-
     n_days = 366 if calendar.isleap(year) else 365
     lo = bound_literal(f"{year}-01-01")
     hi = bound_literal(f"{year + 1}-01-01")
