@@ -69,3 +69,16 @@ def test_rerun_after_append_accepts_nothing(spark, edge):
     ]
     again = plan_registration(appended, req).decisions.collect()
     assert not any(r.accepted for r in again)
+
+
+def test_rejected_request_does_not_make_a_later_one_a_duplicate(spark, edge):
+    # Site 6's object carries its own id '777', an alias of site 4, so the
+    # name 'Spare' is in use under '777' but not under 'M20/0100'.
+    objects = edge.objects.unionByName(
+        spark.createDataFrame([(61, 6, 2, "Spare", "777", 2)], edge.objects.schema)
+    )
+    points = edge.points.unionByName(spark.createDataFrame([(610, 61, "Spare")], edge.points.schema))
+    tel = edge.with_tables(objects=objects, points=points)
+    req = requests(spark, [(1, "777", 400, "spare"), (2, "M20/0100", 400, "Spare"), (3, "M20/0100", 400, "SPARE")])
+    got = {r.request_id: (r.accepted, r.reason) for r in plan_registration(tel, req).decisions.collect()}
+    assert got == {1: (False, "name_in_use"), 2: (True, None), 3: (False, "duplicate_in_batch")}
