@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from telemetry_spark.functions import strip_ws
 from telemetry_spark.operators.catalog import catalog_points
+from telemetry_spark.operators.joins import bounded_broadcast
 from telemetry_spark.sources.files import checkpointed
 from telemetry_spark.sources.tables import Telemetry
 
@@ -81,14 +82,24 @@ def plan_registration(
         "new_mtype",
         F.lower("new_mtype").alias("lname"),
     )
+    # A batch names few sites: when that is proven, only their catalog rows
+    # and objects are looked at, through broadcast filters, instead of
+    # shuffling the whole catalog and objects tables.
+    asked = bounded_broadcast(req.select("ext_site_id").distinct())
+    if asked is not None:
+        cat = cat.join(asked, "ext_site_id", "left_semi")
     template = cat.select(
         "ext_site_id",
         F.col("point").alias("ref_point"),
         F.col("site").alias("t_site"),
         F.col("object").alias("t_object"),
     )
+    site_objects = telemetry.objects
+    asked_sites = bounded_broadcast(cat.select("site").distinct()) if asked is not None else None
+    if asked_sites is not None:
+        site_objects = site_objects.join(asked_sites, "site", "left_semi")
     site_names = (
-        telemetry.objects.filter(F.col("site").isNotNull() & F.col("name").isNotNull())
+        site_objects.filter(F.col("site").isNotNull() & F.col("name").isNotNull())
         .select(F.col("site").alias("t_site"), F.lower("name").alias("lname"))
         .distinct()
         .withColumn("object_name_used", F.lit(True))
@@ -127,7 +138,7 @@ def plan_registration(
     first_id = requests.agg(F.min("request_id")).first()[0] or 0
     new_key = F.lit(base) + F.col("request_id") - F.lit(first_id) + F.lit(1)
     top_tree = (
-        telemetry.objects.filter(F.col("site").isNotNull())
+        site_objects.filter(F.col("site").isNotNull())
         .groupBy(F.col("site").alias("t_site"))
         .agg(F.max("tree_index").alias("top_tree"))
     )
