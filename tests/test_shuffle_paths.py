@@ -63,3 +63,12 @@ def test_skew_aware_join_splits_hot_keys(spark, small_tables, shuffle_only):
         text = split._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in text and "SortMergeJoin" in text
         assert collect(split) == plain
+
+
+def test_skew_aware_join_with_more_hot_keys_than_the_cap(spark, small_tables, shuffle_only, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+    tel = load_telemetry(spark, small_tables)
+    points = tel.points.select("point", "name")
+    plain = collect(tel.samples.join(points, "point", "left"))
+    split = joins.skew_aware_join(tel.samples, points, "point", "left", hot_rows=10)
+    assert collect(split) == plain
