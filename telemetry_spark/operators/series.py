@@ -106,6 +106,7 @@ def resample(
     sum_types: Iterable[str] = SUM_TYPES,
     extents: DataFrame | None = None,
     keep_exact: bool = False,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Long series: one row per (ext_site_id, point, bucket) with samples.
 
@@ -116,6 +117,8 @@ def resample(
     series with at least that many non-null buckets (scope ``series``) or
     buckets with at least that many valid readings (scope ``bucket``).
     ``keep_exact`` adds the unrounded decimal as ``exact_value``.
+    ``labels`` may pass stored (ext_site_id, mtype, point) rows from
+    ``series_labels`` so a caller that needs them too computes them once.
     """
     if min_count_scope not in ("series", "bucket"):
         raise ValueError("min_count_scope must be 'series' or 'bucket'")
@@ -123,7 +126,8 @@ def resample(
     # The labels are used three times below (size check, semi join, label
     # join) and, with a date range, depend on extents over all samples;
     # storing them once keeps the catalog joins from being recomputed.
-    labels = checkpointed(series_labels(telemetry, mtypes, sites, from_date, to_date, extents))
+    if labels is None:
+        labels = checkpointed(series_labels(telemetry, mtypes, sites, from_date, to_date, extents))
 
     label_points = labels.select("point").distinct()
     small = bounded_broadcast(label_points)

@@ -9,7 +9,7 @@ from telemetry_spark.operators import series as se
 from telemetry_spark.operators.catalog import catalog_points
 from telemetry_spark.plans.catalog_jobs import CATALOG_CTE_SQL as _CTE
 from telemetry_spark.sources.files import read_parquet_table
-from telemetry_spark.sources import load_telemetry, run_folder, write_table
+from telemetry_spark.sources import checkpointed, load_telemetry, run_folder, write_table
 
 
 # Rows a stored partition should hold at least before a finer date
@@ -134,15 +134,15 @@ def series_15min_site(spark: SparkSession, base: str) -> DataFrame:
 def series_wide_all(spark: SparkSession, base: str) -> DataFrame:
     """Daily series of every catalog row pivoted wide."""
     tel = load_telemetry(spark, base)
-    long = se.resample(tel, "D", 1)
-    return se.series_wide(long, catalog_points(tel))
+    labels = checkpointed(se.series_labels(tel))
+    return se.series_wide(se.resample(tel, "D", 1, labels=labels), labels)
 
 
 def series_wide_selected(spark: SparkSession, base: str) -> DataFrame:
     """Daily flow, level and rainfall of the chosen sites pivoted wide, one column per (site, type)."""
     tel = load_telemetry(spark, base)
-    long = se.resample(tel, "D", 1, mtypes=SELECTED_MTYPES, sites=SELECTED_SITES)
-    return se.series_wide(long, se.series_labels(tel, SELECTED_MTYPES, SELECTED_SITES))
+    labels = checkpointed(se.series_labels(tel, SELECTED_MTYPES, SELECTED_SITES))
+    return se.series_wide(se.resample(tel, "D", 1, labels=labels), labels)
 
 
 ALIGN_A, ALIGN_B = ("168440", "flow"), ("168440", "water level")
