@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 
 # Hash buckets for strings of one to three character shapes.
 BUCKETS = 512
-# Shapes: letters stand for their case and digits for any digit; all other ASCII characters are themselves.
+# The shape of each byte: letters stand for their case, digits for any digit, other ASCII characters for themselves.
 SHAPES = bytes(
-    ord("A") if chr(b).isupper() and b < 128 else ord("0") if chr(b).isdigit() and b < 128 else b
-    if b < 128 and not chr(b).isalpha() else ord("a")
+    ord("A") if 65 <= b <= 90 else ord("0") if 48 <= b <= 57 else ord("a") if b >= 128 or 97 <= b <= 122 else b
     for b in range(256)
 )
-# Shares of a text's words: the same as the word before, different words, repeated lines' part of all lines.
+# How much repeats: words like the one before, words met before, lines met before.
 REPETITIONS = 3
 WIDTH = BUCKETS + REPETITIONS
 # The driver fits the model on about so many trusted and so many unlabelled texts, up to this length each.
@@ -117,6 +116,8 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     as their good share makes them; the lowest such ratio is the estimate.
     Thresholds keep most good texts, so that the ratio rests on many.
     """
+    mixed = np.random.default_rng(0)  # rows may come in a regular order
+    good, unlabelled = mixed.permutation(good), mixed.permutation(unlabelled)
     model = _minimise(good[::2], unlabelled[::2], None)
     a, b = np.sort(model.score(good[1::2])), np.sort(model.score(unlabelled[1::2]))
     if not len(a) or not len(b):
