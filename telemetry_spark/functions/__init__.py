@@ -2,12 +2,14 @@
 
 from telemetry_spark.functions.numeric import (
     exact,
-    micro_to_exact,
+    exact_total,
+    fine_part,
     micro_units,
     nan_to_null,
     round_half_up,
     rounded_mean,
     rounded_total,
+    usable,
 )
 from telemetry_spark.functions.text import (
     strip_ws,
@@ -21,7 +23,9 @@ from telemetry_spark.functions.time import time_bucket, bound_literal, in_time_r
 __all__ = [
     "nan_to_null",
     "exact",
-    "micro_to_exact",
+    "exact_total",
+    "fine_part",
+    "usable",
     "micro_units",
     "rounded_mean",
     "rounded_total",

@@ -1,13 +1,11 @@
 """Numeric expressions: NaN handling and exact sums, means and rounding.
 
-Readings are aggregated as whole numbers of millionths (64-bit integers),
-so sums and means are exact and independent of the order rows arrive in,
-and rounding to a few decimal places can use integer arithmetic with ties
-away from zero.  Integer aggregation keeps the hot loop in generated code
-(decimal sums above 18 digits would allocate per row).  Readings are
-taken to six decimal places; a reading or bucket total beyond about
-9.2e12 overflows 64 bits, which raises under ANSI mode rather than giving
-a wrong answer.
+Nearly all readings have at most six decimal places.  They are summed as whole
+numbers of millionths (64-bit integers), which keeps the hot loop in generated
+code.  Readings that are finer or very large are summed beside them as
+decimals, and both sums are added before rounding.  So sums and means are exact
+and do not depend on the order of rows.  Readings that are infinite or of
+``LARGEST`` or more count as missing, like NaN.
 """
 
 from __future__ import annotations
@@ -20,8 +18,12 @@ from pyspark.sql.types import DecimalType
 MICRO_PLACES = 6
 MICRO = 10**MICRO_PLACES
 
-# Type of exact totals in whole units (for totals carried further).
-EXACT_TYPE = DecimalType(38, MICRO_PLACES)
+# Readings below this are summed in millionths; totals of a trillion of them fit 64 bits.
+MICRO_LIMIT = 10**6
+# No reading is this large.
+LARGEST = 1e15
+# Type of exact readings and totals in whole units.
+EXACT_TYPE = DecimalType(38, 18)
 
 
 def nan_to_null(c: Column | str) -> Column:
@@ -30,20 +32,39 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def usable(c: Column | str) -> Column:
+    """A reading, or null if it is missing, NaN, infinite or too large."""
+    c = nan_to_null(c)
+    return F.when(F.abs(c) < LARGEST, c)
+
+
+def _millionths(c: Column) -> tuple[Column, Column]:
+    """A reading in millionths, rounded, and whether that states it exactly."""
+    rounded = F.round(c * F.lit(float(MICRO)))
+    return rounded, (F.abs(c) < MICRO_LIMIT) & (rounded / F.lit(float(MICRO)) == c)
+
+
 def micro_units(c: Column | str) -> Column:
-    """A reading as a whole number of millionths; NaN and null give null."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.round(nan_to_null(c) * F.lit(float(MICRO))).cast("long")
+    """A reading as a whole number of millionths; null if that does not state it exactly."""
+    rounded, is_exact = _millionths(usable(c))
+    return F.when(is_exact, rounded).cast("long")
+
+
+def fine_part(c: Column | str) -> Column:
+    """A reading that ``micro_units`` leaves out, as a decimal; null for all others."""
+    c = usable(c)
+    return F.when(~_millionths(c)[1], c).cast(EXACT_TYPE)
 
 
 def exact(c: Column | str) -> Column:
-    """A reading as an exact decimal with six places; NaN and null give null."""
-    return micro_units(c).cast(DecimalType(38, 0)) / F.lit(MICRO)
+    """A reading as an exact decimal; unusable ones give null."""
+    return usable(c).cast(EXACT_TYPE)
 
 
-def micro_to_exact(total: str) -> Column:
-    """A total in millionths (column name) as an exact decimal in units."""
-    return (F.col(total).cast(DecimalType(38, 0)) / F.lit(MICRO)).cast(EXACT_TYPE)
+def exact_total(total: str, fine: str) -> Column:
+    """The sum of both parts (column names) in whole units; null if there is neither."""
+    whole = (F.col(total).cast(DecimalType(38, 0)) / F.lit(MICRO)).cast(EXACT_TYPE)
+    return F.coalesce(whole + F.col(fine), whole, F.col(fine)).cast(EXACT_TYPE)
 
 
 def _check_places(places: int) -> int:
@@ -52,22 +73,28 @@ def _check_places(places: int) -> int:
     return 10 ** (MICRO_PLACES - places)
 
 
-def rounded_total(total: str, places: int) -> Column:
-    """A total in millionths (column name) rounded to ``places``, ties away from zero."""
+def rounded_total(total: str, places: int, fine: str | None = None) -> Column:
+    """A total in millionths, plus that of ``fine`` readings, rounded to ``places`` with ties away from zero."""
     unit = _check_places(places)
     q = F.expr(f"(2 * abs({total}) + {unit}) div {2 * unit}")
-    return (F.signum(F.col(total)) * q).cast("double") / F.lit(float(10**places))
+    value = (F.signum(F.col(total)) * q).cast("double") / F.lit(float(10**places))
+    if fine is None:
+        return value
+    return F.when(F.col(fine).isNull(), value).otherwise(round_half_up(exact_total(total, fine), places))
 
 
-def rounded_mean(total: str, count: str, places: int) -> Column:
-    """``total / count`` (millionths, column names) rounded to ``places``, ties away from zero.
+def rounded_mean(total: str, count: str, places: int, fine: str | None = None) -> Column:
+    """The mean of readings summed like in ``rounded_total``, rounded to ``places`` with ties away from zero.
 
     Null when ``count`` is zero (a bucket with no valid reading).
     """
     unit = _check_places(places)
     q = F.expr(f"(2 * abs({total}) + {unit} * {count}) div (2 * {unit} * {count})")
-    value = (F.signum(F.col(total)) * q).cast("double") / F.lit(float(10**places))
-    return F.when(F.col(count) > 0, value)
+    value = F.when(F.col(count) > 0, (F.signum(F.col(total)) * q).cast("double") / F.lit(float(10**places)))
+    if fine is None:
+        return value
+    mean = F.when(F.col(count) > 0, exact_total(total, fine) / F.col(count))
+    return F.when(F.col(fine).isNull(), value).otherwise(round_half_up(mean, places))
 
 
 def round_half_up(c: Column | str, places: int) -> Column:

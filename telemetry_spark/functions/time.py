@@ -51,7 +51,8 @@ def time_bucket(dt: Column | str, code: str = "D", period: int = 1) -> Column:
     dt = F.col(dt) if isinstance(dt, str) else dt
     unit, n = resolve_unit(code, period)
     origin = F.lit(ORIGIN).cast("timestamp_ntz")
-    diff = F.timestamp_diff(unit, origin, dt)
+    whole = F.timestamp_diff(unit, origin, dt)  # cut towards the origin, so too late before it
+    diff = whole - F.when(F.timestamp_add(unit, whole, origin) > dt, 1).otherwise(0)
     if n == 1:
         start = diff
     else:

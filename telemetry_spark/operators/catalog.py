@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetry_spark.operators.joins import bounded_broadcast
 from telemetry_spark.functions import blank_to_null, bound_literal, nan_to_null
 from telemetry_spark.operators.sites import alias_candidates, site_aliases
 from telemetry_spark.sources.tables import Telemetry
@@ -98,7 +99,12 @@ def site_catalog(
     """
     rows = catalog_points(telemetry, mtypes, sites)
     if extents is None:
-        extents = telemetry.samples.groupBy("point").agg(
+        samples = telemetry.samples
+        if mtypes is not None or sites is not None:
+            chosen = rows.select("point").distinct()
+            small = bounded_broadcast(chosen)
+            samples = samples.join(chosen if small is None else small, "point", "left_semi")
+        extents = samples.groupBy("point").agg(
             F.min("dt").alias("from_date"), F.max("dt").alias("to_date")
         )
     else:

@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetry_spark.sources.files import checkpointed
-
-# A label side with at most this many rows (a few tens of bytes each) is
-# shipped to every task; beyond it the plan falls back to a shuffle join.
+# A side with at most this many rows and bytes is shipped to every task; beyond
+# either the plan falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64 * 2**20
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None.
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows and ``BROADCAST_MAX_BYTES``, else None.
 
     The check runs one small job over ``df`` (only up to ``max_rows + 1``
     rows are counted), so the size of what is broadcast is proven, not
@@ -21,55 +20,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame |
     """
     if max_rows is None:
         max_rows = BROADCAST_MAX_ROWS
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
+    size = sum((F.coalesce(F.octet_length(F.col(f"`{c}`")), F.lit(0)) if t == "string" else F.lit(8) for c, t in df.dtypes), F.lit(0))
+    n, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    if n <= max_rows and total <= BROADCAST_MAX_BYTES:
         return F.broadcast(df)
     return None
 
 
-# A key with at least this many rows on the large side is treated as hot.
-HOT_KEY_ROWS = 5_000_000
-# At most this many of the hottest keys take the split path; any further
-# hot keys stay on the shuffle path, where adaptive skew handling applies.
-MAX_HOT_KEYS = 10_000
-
-
-def skew_aware_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    how: str = "inner",
-    hot_rows: int | None = None,
-) -> DataFrame:
-    """Join raw rows to a key-indexed table without sending a hot key to one task.
-
-    1. If ``small`` is provably small, broadcast it: ``big`` is not shuffled.
-    2. Otherwise count rows per key of ``big`` (a partial aggregate over the
-       key column) and store the hottest keys (at most ``MAX_HOT_KEYS``).
-       Rows of hot keys are joined map-side against the matching rows of
-       ``small``, broadcast (their number is bounded by the hot-key count
-       times the rows per key of ``small``); all other rows take an
-       ordinary shuffle join.
+def key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join raw rows to a key-indexed table.
 
-    ``how`` may be ``inner``, ``left``, ``left_semi`` or ``left_anti``; the
-    result is the same as ``big.join(small, key, how)``.
+    If ``small`` is provably small it is broadcast and ``big`` is not shuffled;
+    otherwise adaptive execution splits the hot keys of a plain join.
     """
     side = bounded_broadcast(small)
-    if side is not None:
-        return big.join(side, key, how)
-    threshold = HOT_KEY_ROWS if hot_rows is None else hot_rows
-    hot = checkpointed(
-        big.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") >= threshold)
-        .orderBy(F.desc("n"))
-        .limit(MAX_HOT_KEYS)
-        .select(key)
-    )
-    if hot.isEmpty():
-        return big.join(small, key, how)
-    hot_side = F.broadcast(hot)
-    big_hot = big.join(hot_side, key, "left_semi")
-    big_cold = big.join(hot_side, key, "left_anti")
-    small_hot = F.broadcast(small.join(hot_side, key, "left_semi"))
-    return big_cold.join(small, key, how).unionByName(big_hot.join(small_hot, key, how))
+    return big.join(small if side is None else side, key, how)

@@ -15,6 +15,7 @@ map-side before the shuffle.
 from __future__ import annotations
 
 import calendar
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -23,16 +24,18 @@ from pyspark.sql import functions as F
 from telemetry_spark.functions import (
     bound_literal,
     in_time_range,
-    micro_to_exact,
+    exact_total,
+    fine_part,
     micro_units,
     nan_to_null,
     round_half_up,
     rounded_mean,
     rounded_total,
     time_bucket,
+    usable,
 )
 from telemetry_spark.operators.catalog import catalog_points, point_extents, site_catalog
-from telemetry_spark.operators.joins import bounded_broadcast, skew_aware_join
+from telemetry_spark.operators.joins import bounded_broadcast, key_join
 from telemetry_spark.sources.files import checkpointed
 from telemetry_spark.sources.tables import Telemetry
 
@@ -77,18 +80,19 @@ def bucket_aggregates(
     to_date=None,
     points: DataFrame | None = None,
 ) -> DataFrame:
-    """Per (point, bucket): total of valid values in millionths and their count.
+    """Per (point, bucket): totals of valid readings, in millionths and of finer ones, and their count.
 
     ``points`` (a broadcastable one-column frame) restricts the scan to
     those points with a map-side semi join before anything is shuffled.
     """
     lo, hi = bound_literal(from_date), bound_literal(to_date)
-    s = in_time_range(samples, lo, hi).select("point", "dt", micro_units("sample_value").alias("v"))
+    s = in_time_range(samples, lo, hi).select("point", "dt", "sample_value")
     if points is not None:
         s = s.join(points, "point", "left_semi")
     return s.groupBy("point", time_bucket("dt", code, period).alias("date_time")).agg(
-        F.sum("v").alias("total"),
-        F.count("v").alias("n_values"),
+        F.sum(micro_units("sample_value")).alias("total"),
+        F.sum(fine_part("sample_value")).alias("fine"),
+        F.count(usable("sample_value")).alias("n_values"),
     )
 
 
@@ -149,47 +153,37 @@ def resample(
     label_side = F.broadcast(labels) if small is not None else labels
     joined = buckets.join(label_side, "point", "inner")
     is_total = F.col("mtype").isin(totals)
-    value = F.when(is_total, rounded_total("total", places)).otherwise(rounded_mean("total", "n_values", places))
+    value = F.when(is_total, rounded_total("total", places, "fine")).otherwise(rounded_mean("total", "n_values", places, "fine"))
     cols = ["ext_site_id", "mtype", "point", "date_time", value.alias("value")]
     if keep_exact:
-        exact_total = micro_to_exact("total")
-        exact_mean = F.when(F.col("n_values") > 0, exact_total / F.col("n_values"))
-        cols.append(F.when(is_total, exact_total).otherwise(exact_mean).alias("exact_value"))
+        whole = exact_total("total", "fine")
+        mean = F.when(F.col("n_values") > 0, whole / F.col("n_values"))
+        cols.append(F.when(is_total, whole).otherwise(mean).alias("exact_value"))
     return joined.select(*cols)
 
 
-def series_wide(
-    long: DataFrame,
-    labels: DataFrame,
-    max_columns: int = 10_000,
-) -> DataFrame:
-    """Pivot long series to one row per time and one column per (site, type).
+def series_wide(long: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pivot long series to one row per time and one column per series.
 
-    Column names are ``<ext_site_id>__<mtype>``; a pair served by several
-    points gets one column per point, ``<ext_site_id>__<mtype>__<point>``,
-    so no value is lost or merged.  The names come from the catalog labels
-    (never from the samples), and their number is checked against
-    ``max_columns`` before the plan is built.
+    Column names are ``<ext_site_id>__<mtype>``, with ``__<point>`` where several
+    series would share a name; names that differ only in case count as shared,
+    since stored tables cannot hold both.  ``labels`` are the series of a selection
+    that the caller has named: the result has a column for each of them.
     """
-    pairs = labels.select("ext_site_id", "mtype", "point").distinct()
-    w = Window.partitionBy("ext_site_id", "mtype")
-    named = pairs.withColumn("n", F.count(F.lit(1)).over(w)).select(
-        "ext_site_id",
-        "mtype",
-        "point",
-        F.when(
-            F.col("n") > 1,
-            F.concat_ws("__", "ext_site_id", F.coalesce("mtype", F.lit("")), F.col("point").cast("string")),
-        )
-        .otherwise(F.concat_ws("__", "ext_site_id", F.coalesce("mtype", F.lit(""))))
-        .alias("column"),
-    )
-    bounded = named.limit(max_columns + 1).select("column").collect()
-    if len(bounded) > max_columns:
-        raise ValueError(f"more than {max_columns} series; pass an explicit selection")
-    names = sorted({r["column"] for r in bounded})
-    keyed = long.join(F.broadcast(named), ["ext_site_id", "mtype", "point"], "inner")
-    return keyed.groupBy("date_time").pivot("column", names).agg(F.first("value"))
+    series = labels.select("ext_site_id", "mtype", "point").distinct().collect()
+    plain = {r: "__".join((r.ext_site_id or "", r.mtype or "")) for r in series}
+    shared = Counter(name.lower() for name in plain.values())
+    names = {r: name if shared[name.lower()] == 1 else f"{name}__{r.point}" for r, name in plain.items()}
+    again = Counter(name.lower() for name in names.values())
+    rows, seen = [], Counter()
+    for r in sorted(series, key=lambda r: (names[r].lower(), names[r], r.ext_site_id or "")):
+        seen[names[r].lower()] += 1
+        number = f"__{seen[names[r].lower()]}" if again[names[r].lower()] > 1 else ""
+        rows.append((r.ext_site_id, r.point, names[r] + number))
+    named = long.sparkSession.createDataFrame(rows, "site_key string, point_key bigint, column string")
+    same = F.col("ext_site_id").eqNullSafe(F.col("site_key")) & (F.col("point") == F.col("point_key"))
+    keyed = long.join(F.broadcast(named), same)
+    return keyed.groupBy("date_time").pivot("column", sorted(c for *_, c in rows)).agg(F.first("value"))
 
 
 def series_aligned(
@@ -223,21 +217,23 @@ def rainfall_totals(telemetry: Telemetry, sum_types: Iterable[str] = SUM_TYPES,
     labels = catalog_points(telemetry).filter(F.col("mtype").isin([t.lower() for t in sum_types]))
     per_day = telemetry.samples.groupBy("point", time_bucket("dt", "D").alias("day")).agg(
         F.sum(micro_units("sample_value")).alias("total"),
-        F.count(nan_to_null("sample_value")).alias("n"),
+        F.sum(fine_part("sample_value")).alias("fine"),
+        F.count(usable("sample_value")).alias("n"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
     )
     per_point = per_day.groupBy("point").agg(
         F.sum(F.col("total").cast("decimal(38,0)")).alias("total"),
+        F.sum("fine").alias("fine"),
         F.sum("n").alias("n_readings"),
         F.min("first_dt").alias("first_dt"),
         F.max("last_dt").alias("last_dt"),
     )
-    exact_total = F.coalesce(F.col("total"), F.lit(0).cast("decimal(38,0)")) / F.lit(10**6)
+    whole = F.coalesce(exact_total("total", "fine"), F.lit(0))
     return labels.join(per_point, "point", "inner").select(
         "ext_site_id",
         "point",
-        round_half_up(exact_total, places).alias("total"),
+        round_half_up(whole, places).alias("total"),
         "n_readings",
         "first_dt",
         "last_dt",
@@ -305,15 +301,15 @@ def raw_series_range(telemetry: Telemetry, mtypes, from_date, to_date) -> DataFr
     """Raw readings of the selected catalog rows inside an inclusive range.
 
     Readings are not aggregated, so the label join runs on raw rows: the
-    labels are broadcast when their size is proven small; otherwise hot
-    points are joined map-side and only the rest is shuffled.
+    labels are broadcast when their size is proven small; otherwise both
+    sides are shuffled and adaptive execution splits a hot point.
     """
     labels = checkpointed(catalog_points(telemetry, mtypes=mtypes).select("ext_site_id", "mtype", "point"))
     lo, hi = bound_literal(from_date), bound_literal(to_date)
     s = in_time_range(telemetry.samples, lo, hi).select(
         "point", "dt", nan_to_null("sample_value").alias("sample_value")
     )
-    joined = skew_aware_join(s, labels, "point", "inner")
+    joined = key_join(s, labels, "point", "inner")
     return joined.select("ext_site_id", "mtype", "point", "dt", "sample_value")
 
 
@@ -341,24 +337,16 @@ def value_quantiles(
     )
 
 
-def approx_distinct_days(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct calendar days with readings per point (HyperLogLog++).
+def approx_distinct_days(samples: DataFrame) -> DataFrame:
+    """Distinct calendar days with readings per point.
 
-    Each group keeps two sketches of fixed size (16k registers at the
-    default error), merged map-side.  For few days the sketch counts
-    almost exactly, except that two days can share a register and be
-    counted once; the second sketch hashes a re-keyed day, so such
-    collisions are independent, and the larger estimate is kept.  A point
-    with two days is then miscounted with odds of about one in 10^8
-    instead of one in 16,000.
+    Each point and month keeps one number with a bit for each day, which is
+    exact, small, and merged before anything is shuffled.
     """
-    day = time_bucket("dt", "D")
-    rekeyed = F.xxhash64(day, F.lit(7))
-    counts = samples.groupBy("point").agg(
-        F.approx_count_distinct(day, rsd).alias("a"),
-        F.approx_count_distinct(rekeyed, rsd).alias("b"),
+    months = samples.groupBy("point", F.trunc("dt", "month").alias("month")).agg(
+        F.bit_or(F.expr("shiftleft(1, dayofmonth(dt))")).alias("days")
     )
-    return counts.select("point", F.greatest("a", "b", F.lit(1)).cast("long").alias("days"))
+    return months.groupBy("point").agg(F.sum(F.bit_count("days")).cast("long").alias("days"))
 
 
 __all__ = [

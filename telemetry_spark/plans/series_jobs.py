@@ -6,58 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_spark.operators import series as se
-from telemetry_spark.operators.catalog import catalog_points
 from telemetry_spark.plans.catalog_jobs import CATALOG_CTE_SQL as _CTE
 from telemetry_spark.sources.files import read_parquet_table
 from telemetry_spark.sources import checkpointed, load_telemetry, run_folder, write_table
 
 
-# Rows a stored partition should hold at least before a finer date
-# granularity is chosen (about tens of megabytes of Parquet).
-ROWS_PER_PARTITION = 1_000_000
-_DAYS_PER = {"day": 1, "month": 30, "year": 365}
+def write_series(long: DataFrame, path: str) -> DataFrame:
+    """Store a long series as Parquet partitioned by ``date`` and read it back.
 
-
-def store_granularity(series_count: int, bucket_days: float = 1.0) -> str:
-    """The finest of day, month and year whose partitions hold enough rows.
-
-    A stored series holds about ``series_count / bucket_days`` rows per
-    day, so a catalog of millions of series gets day partitions while a
-    small one is not split into thousands of tiny folders.
+    ``date`` is the calendar date of ``date_time``, so a range read by either
+    finds the same rows.
     """
-    per_day = series_count / bucket_days
-    for granularity in ("day", "month"):
-        if per_day * _DAYS_PER[granularity] >= ROWS_PER_PARTITION:
-            return granularity
-    return "year"
-
-
-def write_series(long: DataFrame, path: str, granularity: str = "day") -> DataFrame:
-    """Store a long series as Parquet partitioned by date and read it back.
-
-    The partition column ``date`` is the calendar date of ``date_time``,
-    or the first day of its month or year for coarser ``granularity``;
-    range reads on ``date`` prune every other partition either way.
-    """
-    if granularity not in _DAYS_PER:
-        raise ValueError("granularity must be 'day', 'month' or 'year'")
-    spark = long.sparkSession
-    day = F.to_date("date_time")
-    part = day if granularity == "day" else F.trunc(day, granularity)
-    write_table(long.withColumn("date", part), path, partition_by=["date"])
-    return read_parquet_table(spark, path).select(*se.SERIES_COLUMNS)
+    dated = long.withColumn("date", F.to_date("date_time"))
+    write_table(dated, path, partition_by=["date"])
+    return read_parquet_table(long.sparkSession, path, dated.schema).select(*se.SERIES_COLUMNS)
 
 
 def series_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Daily series of every catalog row, stored partitioned by date.
-
-    The date granularity of the partitions follows the number of series
-    (see ``store_granularity``), counted from the small catalog tables.
-    """
-    tel = load_telemetry(spark, base)
-    series_count = catalog_points(tel).select("ext_site_id", "point").count()
-    long = se.resample(tel, "D", 1)
-    return write_series(long, run_folder(spark, "series_daily"), store_granularity(series_count))
+    """Daily series of every catalog row, stored partitioned by date."""
+    return write_series(se.resample(load_telemetry(spark, base), "D", 1), run_folder(spark, "series_daily"))
 
 
 def series_15min(spark: SparkSession, base: str) -> DataFrame:
@@ -131,13 +98,6 @@ def series_15min_site(spark: SparkSession, base: str) -> DataFrame:
     return se.resample(load_telemetry(spark, base), "T", 15, mtypes=[BUSY_TYPE], sites=[BUSY_SITE])
 
 
-def series_wide_all(spark: SparkSession, base: str) -> DataFrame:
-    """Daily series of every catalog row pivoted wide."""
-    tel = load_telemetry(spark, base)
-    labels = checkpointed(se.series_labels(tel))
-    return se.series_wide(se.resample(tel, "D", 1, labels=labels), labels)
-
-
 def series_wide_selected(spark: SparkSession, base: str) -> DataFrame:
     """Daily flow, level and rainfall of the chosen sites pivoted wide, one column per (site, type)."""
     tel = load_telemetry(spark, base)

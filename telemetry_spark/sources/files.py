@@ -8,7 +8,6 @@ so nothing is ever deleted or overwritten by accident.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,20 +17,16 @@ from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session.
+    """The shared checkpoint folder (``spark.checkpoint.dir``), or else the warehouse.
 
-    On a cluster it must be configured (``spark.checkpoint.dir``).  Only a
-    local-mode session without one gets a fresh folder of its own, since
-    there every task runs on this machine.
+    Executors can reach both, so what is written there outlives any of them.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not sc.master.startswith("local"):
-            raise ValueError(
-                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-            )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="telemetry-"))
+        folder = spark.conf.get("spark.sql.warehouse.dir")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
         folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -104,16 +99,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def read_parquet_table(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a (possibly partitioned) Parquet table written by these helpers.
 
     Listing a table with thousands of partition folders runs as a Spark
     job; one listing task per core keeps that job from spawning a task per
-    folder.
+    folder.  With a declared ``schema``, a table that holds no file yet reads as empty.
     """
     width = str(max(1, spark.sparkContext.defaultParallelism))
     with session_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": width}):
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 # Marker for null fields in exported CSV.  An empty field cannot be told

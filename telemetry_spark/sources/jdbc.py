@@ -76,3 +76,13 @@ def load_telemetry_jdbc(
             spark, url, "samples", properties, sample_partitions, point_bounds, " AND ".join(where) or None
         ),
     )
+
+
+def read_jdbc_statement(spark: SparkSession, url: str, statement: str, **options: str) -> DataFrame:
+    """The result of one SELECT statement that the database runs."""
+    return spark.read.format("jdbc").options(url=url, query=statement, **options).load()
+
+
+def append_jdbc_table(df: DataFrame, url: str, table: str, **options: str) -> None:
+    """Append rows to a database table whose columns have the same names."""
+    df.write.format("jdbc").mode("append").options(url=url, dbtable=table, **options).save()

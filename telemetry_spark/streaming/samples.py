@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetry_spark.functions import micro_units, nan_to_null, rounded_mean, rounded_total, time_bucket
+from telemetry_spark.functions import fine_part, micro_units, nan_to_null, rounded_mean, rounded_total, time_bucket, usable
 from telemetry_spark.operators.catalog import catalog_points
 from telemetry_spark.operators.ingest import SAMPLE_COLUMNS, classify_samples, known_points
 from telemetry_spark.operators.merge import (
@@ -101,7 +101,7 @@ def daily_series_stream(
     follow ``granularity`` (``day`` for a live feed whose batches touch a
     day or two; ``month`` when batches span long periods).
 
-    The state store holds the exact total (in millionths) and the count of
+    The state store holds the exact totals and the count of
     valid readings per (point, day); each batch relabels the updated days
     with the static catalog and replaces them in the output table.
     """
@@ -110,7 +110,8 @@ def daily_series_stream(
     labels = checkpointed(catalog_points(telemetry).select("ext_site_id", "mtype", "point"))
     buckets = stream.groupBy("point", time_bucket("dt", "D").alias("date_time")).agg(
         F.sum(micro_units("sample_value")).alias("total"),
-        F.count(micro_units("sample_value")).alias("n_values"),
+        F.sum(fine_part("sample_value")).alias("fine"),
+        F.count(usable("sample_value")).alias("n_values"),
     )
 
     def partition():
@@ -118,8 +119,8 @@ def daily_series_stream(
         return day if granularity == "day" else F.trunc(day, "month")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        value = F.when(F.col("mtype").isin(list(SUM_TYPES)), rounded_total("total", places)).otherwise(
-            rounded_mean("total", "n_values", places)
+        value = F.when(F.col("mtype").isin(list(SUM_TYPES)), rounded_total("total", places, "fine")).otherwise(
+            rounded_mean("total", "n_values", places, "fine")
         )
         rows = batch.join(labels, "point", "inner").select(
             "ext_site_id", "mtype", "point", "date_time", value.alias("value")

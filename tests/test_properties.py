@@ -27,8 +27,8 @@ def python_bucket(t: dt.datetime, code: str, period: int) -> dt.datetime:
 @pytest.fixture(scope="module")
 def times():
     rng = random.Random(7)
-    start = dt.datetime(1990, 1, 1)
-    return [start + dt.timedelta(microseconds=rng.randrange(0, 40 * 365 * 86400 * 10**6)) for _ in range(400)]
+    start = dt.datetime(1850, 1, 1)
+    return [start + dt.timedelta(microseconds=rng.randrange(0, 180 * 365 * 86400 * 10**6)) for _ in range(400)]
 
 
 @pytest.mark.parametrize("code,period", [("T", 15), ("T", 7), ("H", 1), ("H", 6), ("D", 1), ("D", 3), ("W", 1), ("W", 2), ("M", 1), ("M", 5), ("Q", 1), ("A", 1), ("A", 3)])

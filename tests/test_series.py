@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from telemetry_spark.operators import series as se
 from telemetry_spark.operators.catalog import catalog_points
-from conftest import make_telemetry, ts, EDGE_SAMPLES
+from telemetry_spark.plans.series_jobs import write_series
+from telemetry_spark.sources import run_folder
+from edge_telemetry import make_telemetry, ts, EDGE_SAMPLES
 
 
 def long_rows(df):
@@ -177,22 +179,44 @@ def test_wide_selected_job_unpivots_to_selected_long(spark, small_tables):
     assert stacked == sorted((r.date_time, r.value) for r in long.collect() if r.value is not None)
 
 
-def test_store_granularity_follows_series_count():
-    from telemetry_spark.plans.series_jobs import store_granularity
-
-    assert store_granularity(5_000_000) == "day"
-    assert store_granularity(50_000) == "month"
-    assert store_granularity(2_000) == "year"
-    assert store_granularity(5_000_000, bucket_days=30) == "month"
-
-
-def test_stored_series_is_partitioned_by_date(spark, edge):
-    from telemetry_spark.plans.series_jobs import write_series
-    from telemetry_spark.sources import run_folder
-
-    for granularity, expected in (("day", {1, 2, 3}), ("month", {1}), ("year", {1})):
-        path = run_folder(spark, "stored_series_test")
-        back = write_series(se.resample(edge, "D"), path, granularity)
-        assert long_rows(back) == long_rows(se.resample(edge, "D"))
-        days = {r.date.day for r in spark.read.parquet(path).select("date").distinct().collect()}
-        assert days == expected
+def test_stored_series_is_partitioned_by_the_date_of_its_rows(spark, edge):
+    path = run_folder(spark, "stored_series_test")
+    assert long_rows(write_series(se.resample(edge, "D"), path)) == long_rows(se.resample(edge, "D"))
+    stored = spark.read.parquet(path)
+    assert stored.filter("date != to_date(date_time)").isEmpty()
+    by_date, by_time = (stored.filter(f"{c} >= '2024-03-02'").count() for c in ("date", "date_time"))
+    assert by_date == by_time > 0
+
+
+def test_an_empty_series_can_be_stored(spark, edge):
+    back = write_series(se.resample(edge, "D").limit(0), run_folder(spark, "empty_series_test"))
+    assert back.columns == se.SERIES_COLUMNS and back.isEmpty()
+
+
+@pytest.mark.parametrize(
+    "values,total,mean",
+    [
+        ([4e-7] * 5000, 0.002, 0.0),
+        ([0.0004999999], 0.0, 0.0),
+        ([5e12, 1e13], 1.5e13, 7.5e12),
+        ([0.5, 4e-7, 0.0000996], 0.5, 0.167),
+        ([float("inf"), 2.0], 2.0, 2.0),
+        ([float("inf")], None, None),
+    ],
+)
+def test_sums_and_means_are_exact_for_any_reading(spark, values, total, mean):
+    start = ts("2024-03-01 00:00:00")
+    samples = [(p, start + dt.timedelta(seconds=i), v) for p in (100, 110) for i, v in enumerate(values)]
+    got = {r.mtype: r.value for r in se.resample(make_telemetry(spark, samples=samples), "D").collect()}
+    assert got == {"rainfall": total, "flow": mean}
+
+
+def test_wide_series_keep_values_of_series_without_a_type(spark):
+    at = ts("2024-03-01 00:00:00")
+    labels = spark.createDataFrame(
+        [("1", None, 1), ("1", "", 2), ("k1", "flow", 3), ("K1", "flow", 3)], "ext_site_id string, mtype string, point bigint"
+    )
+    long = labels.withColumn("date_time", F.lit(at)).withColumn("value", F.monotonically_increasing_id().cast("double"))
+    wide = se.series_wide(long, labels)
+    assert len({c.lower() for c in wide.columns}) == 5
+    assert None not in wide.first()
