@@ -71,7 +71,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for other, spelling in SPELLINGS.items():
         plain = F.replace(plain, F.lit(other), F.lit(spelling))
-    lines = F.transform(F.split(plain, "\n"), F.trim)
+    lines = F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
 

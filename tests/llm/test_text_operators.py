@@ -88,12 +88,12 @@ def test_code_lengths_do_not_depend_on_blocks(spark, monkeypatch):
 def test_quality_is_learned_without_bad_examples(spark):
     rng = random.Random(2)
     fine = lambda: " ".join("".join(rng.choices("abcdef", k=rng.randrange(2, 7))) for _ in range(30)) + "."
-    rows = [(i, fine() if i % 4 else fine().upper().replace(" ", "!! ")) for i in range(800)]
-    docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
-    model = quality.train(docs.filter("doc_id % 4 > 0 and doc_id < 300"), docs.filter("doc_id < 600"))
+    rows = [(i, fine() if i % 4 else fine().upper().replace(" ", "!! ")) for i in range(4000)]
+    docs = spark.createDataFrame([*rows, (9000, None), (9001, "")], "doc_id long, text string")
+    model = quality.train(docs.filter("doc_id % 4 > 0 and doc_id < 1500"), docs.filter("doc_id < 3000"))
     assert 0.6 < model.prior < 0.9
-    got = quality.add_score(docs.filter("doc_id >= 600"), model).collect()
-    assert all((r.score > 0.5) == (r.doc_id % 4 > 0) for r in got if r.doc_id < 900)
+    got = quality.add_score(docs.filter("doc_id >= 3000"), model).collect()
+    assert all((r.score > 0.5) == (r.doc_id % 4 > 0) for r in got if r.doc_id < 9000)
     assert all(0 <= r.score <= 1 for r in got)
     assert quality.add_score(docs, quality.train(docs.limit(0), docs)).first().score == 0.5
 
