@@ -344,7 +344,7 @@ def approx_distinct_days(samples: DataFrame) -> DataFrame:
     exact, small, and merged before anything is shuffled.
     """
     months = samples.groupBy("point", F.trunc("dt", "month").alias("month")).agg(
-        F.bit_or(F.expr("shiftleft(1, dayofmonth(dt))")).alias("days")
+        F.bit_or(F.expr("shiftleft(1L, dayofmonth(dt))")).alias("days")
     )
     return months.groupBy("point").agg(F.sum(F.bit_count("days")).cast("long").alias("days"))
 
