@@ -56,13 +56,17 @@ def features(texts: list[str]) -> np.ndarray:
         parts = [b"\n\n" + t.encode().translate(SHAPES) for t in texts[first : first + BLOCK_TEXTS]]
         data = np.frombuffer(b"".join(parts), np.uint8)
         ends = np.cumsum([len(p) for p in parts])
+        starts = ends - [len(p) for p in parts]
+        gap = np.zeros(len(data), bool)  # line feeds between texts, which would count the end of the one before
+        gap[starts] = gap[starts + 1] = True
         counts = np.zeros(len(parts) * BUCKETS)
         for a in range(2, len(data), BLOCK_BYTES):
             b = min(a + BLOCK_BYTES, len(data))
-            at = np.searchsorted(ends, np.arange(a, b), side="right") * BUCKETS
-            key = np.zeros(b - a, np.uint32)
+            own = a + np.flatnonzero(~gap[a:b])
+            at = np.searchsorted(ends, own, side="right") * BUCKETS
+            key = np.zeros(len(own), np.uint32)
             for back in range(3):
-                key = key | data[a - back : b - back].astype(np.uint32) << np.uint32(8 * back)
+                key = key | data[own - back].astype(np.uint32) << np.uint32(8 * back)
                 mixed = (key + np.uint32(back << 24)) * np.uint32(2654435761) >> np.uint32(16)
                 counts += np.bincount(at + mixed % BUCKETS, minlength=len(counts))
         sizes = np.maximum([len(p) - 2 for p in parts], 1)

@@ -98,6 +98,11 @@ def test_quality_is_learned_without_bad_examples(spark):
     assert quality.add_score(docs, quality.train(docs.limit(0), docs)).first().score == 0.5
 
 
+def test_features_of_a_text_do_not_depend_on_others():
+    texts = ["Some text, 12.", "", "OTHER!", "x" * 50]
+    np.testing.assert_array_equal(quality.features(texts), np.concatenate([quality.features([t]) for t in texts]))
+
+
 def test_licenses_are_found_in_any_spelling(spark):
     whole = "MIT Licence\n\nCopyright (c) 2020 Someone\n\n" + licenses.MIT_GRANT.upper().replace("\n", "\r\n  ")
     rows = [(1, whole), (2, "Text.\nreleased under the  MIT licence"), (3, "Not released under the MIT License."), (4, None), (5, "")]
