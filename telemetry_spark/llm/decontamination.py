@@ -46,7 +46,8 @@ LEAST_AGREEMENT = 0.6
 # Items searched for in one pass over the documents, which bounds what is sent to each worker.
 ITEMS_AT_ONCE = 5000
 BLOCK_BYTES = 1_000_000
-FILTER_BITS = 22
+# A table's filter has 2 to this power of places for each of its hashes.
+FILTER_BITS = 5
 
 IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 BASE = 0x9E3779B97F4A7C15
@@ -159,9 +160,10 @@ class ItemIndex:
         for r, steps, hashes in row_hashes(self.words, self.bases[item] + offset, self.lengths):
             own = np.flatnonzero(length == steps)
             own = own[np.argsort(hashes[own], kind="stable")]
-            seen = np.zeros(1 << FILTER_BITS, bool)
-            seen[hashes[own] >> np.uint64(64 - FILTER_BITS)] = True
-            self.tables[r, steps] = seen, hashes[own], item[own], offset[own]
+            bits = len(own).bit_length() + FILTER_BITS
+            seen = np.zeros(1 << bits, bool)
+            seen[hashes[own] >> np.uint64(64 - bits)] = True
+            self.tables[r, steps] = np.uint64(64 - bits), seen, hashes[own], item[own], offset[own]
 
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
         """Distinct rows of item and the word at which a copy of it would start, in steps of ``STRIDE``."""
@@ -169,8 +171,8 @@ class ItemIndex:
         words = np.append(hashes, np.zeros(max(WALKS) + 1, np.uint64))
         out = [np.zeros((0, 2), np.int64)]
         for r, steps, rows in row_hashes(words, starts, self.lengths):
-            seen, known, item, offset = self.tables[r, steps]
-            at = np.flatnonzero(seen[rows >> np.uint64(64 - FILTER_BITS)])
+            shift, seen, known, item, offset = self.tables[r, steps]
+            at = np.flatnonzero(seen[rows >> shift])
             low, high = (np.searchsorted(known, rows[at], side) for side in ("left", "right"))
             n = high - low
             entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
