@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Characters worked on at once, which bounds the memory of a task.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 # Distinct slices whose ids a worker remembers (and as many older ones), and the longest of them.
-CACHE_SLICES = 250_000
+CACHE_SLICES = 120_000
 CACHE_CHARS = 64
 # Stands for pairs that the vocabulary does not merge.
 NO_RANK = 1 << 40
@@ -287,17 +287,17 @@ def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         bounds = pa.array(offsets, pa.int32())
         parts.append(
             pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.ListArray.from_arrays(bounds, pa.array(ends))],
+                [pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.ListArray.from_arrays(bounds, pa.array(ends.astype(np.int32)))],
                 ["ids", "ends"],
             )
         )
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("ends", pa.list_(pa.int64()))])
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
 def _decoded(ids: pa.ListArray, ends: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     """The bytes of each list of tokens, each placed where its end offset says."""
-    tokens, stops = ids.flatten().to_numpy(), ends.flatten().to_numpy()
+    tokens, stops = ids.flatten().to_numpy(), ends.flatten().to_numpy().astype(np.int64)
     counts = ids.value_lengths().fill_null(0).to_numpy()
     last = np.cumsum(counts)
     sizes = np.where(counts > 0, np.append(stops, 0)[last - 1], 0)
@@ -324,7 +324,7 @@ def encode(df: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     """
     shared = df.sparkSession.sparkContext.broadcast(Vocabulary(load_ranks(ranks_file), character_classes()))
 
-    @F.arrow_udf("struct<ids: array<int>, ends: array<bigint>>")
+    @F.arrow_udf("struct<ids: array<int>, ends: array<int>>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             yield _encoded(batch, shared.value)
