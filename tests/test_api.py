@@ -6,6 +6,8 @@ import pytest
 
 from telemetry_spark import api
 from telemetry_spark.operators import series as se
+from telemetry_spark.sources import run_folder
+from telemetry_spark.sources.tables import SCHEMAS
 
 
 def test_client_calls(edge):
@@ -55,3 +57,17 @@ def test_empty_and_tuple_selections(edge):
     assert api.get_sites_mtypes(edge, mtypes=(), sites=None).count() == 0
     assert api.get_sites_mtypes(edge, mtypes=None, sites=("501", "900")).count() == 3
     assert api.get_sites_mtypes(edge, mtypes={"FLOW"}, sites={"501"}).count() == 1
+
+
+def test_types_are_registered_once_on_stored_tables(spark, edge):
+    folder = run_folder(spark, "register_test")
+    paths = f"{folder}/objects", f"{folder}/points"
+    edge.objects.write.parquet(paths[0])
+    edge.points.write.parquet(paths[1])
+    stored = edge.with_tables(objects=spark.read.parquet(paths[0]), points=spark.read.parquet(paths[1]))
+    requests = spark.createDataFrame([(1, "501", 100, "Flow (rated)")], SCHEMAS["type_requests"])
+    new = api.register_site_mtypes(stored, requests, *paths).collect()
+    assert [(r.ext_site_id, r.mtype) for r in new] == [("501", "flow (rated)")]
+    again = edge.with_tables(objects=spark.read.parquet(paths[0]), points=spark.read.parquet(paths[1]))
+    assert again.objects.count() == edge.objects.count() + 1
+    assert api.register_site_mtypes(again, requests, *paths).isEmpty()
