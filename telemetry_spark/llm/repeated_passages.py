@@ -14,7 +14,7 @@ Equal windows then always share a sampled place, at the same offset.
    stretches only repeat windows of the first, and a name with a single content
    has nothing else to repeat.
 2. What is left are first stretches whose name has several contents.  Their
-   windows are looked up one by one.
+   windows are sorted one by one and compared with their neighbours.
 
 Strings are compared by 64-bit hashes of their whole content.
 """
@@ -26,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_spark.sources.files import run_folder, session_conf
@@ -144,34 +144,71 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     )
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read again."""
-    path = run_folder(df.sparkSession, name)
+def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted windows, those equal to the one before, as ``later``.
+
+    The ``head`` and the ``tail`` of each task are returned too, since their
+    neighbours are in other tasks.
+    """
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        window = batch["window"].to_numpy()
+        same = np.append(last is not None and last["window"][0].as_py() == window[0], window[1:] == window[:-1])
+        found = [(batch.filter(pa.array(same)), "later")]
+        if last is None:
+            found.append((batch.slice(0, 1), "head"))
+        last = batch.slice(batch.num_rows - 1)
+        yield from (part.append_column("place", pa.array([place] * part.num_rows, pa.string())) for part, place in found)
+    if last is not None:
+        yield last.append_column("place", pa.array(["tail"]))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read again."""
     with session_conf(df.sparkSession, TIDY):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _removed(spark: SparkSession, path: str) -> None:
+    """Remove a table that ``_stored`` wrote in this run and that no later step reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _sorted(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` in one order over all its tasks; what is equal may span several of them."""
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``spans``: first and last start of windows that also start earlier, for documents that have any."""
     docs = df.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).filter(F.octet_length("text") >= LENGTH)
-    order = ["name", "content", "key", "first"]
-    named = docs.mapInArrow(_named, "key bigint, name bigint, content bigint, first bigint, last bigint, again boolean")
+    spark, folder = df.sparkSession, run_folder(df.sparkSession, "repeated_passages")
+    # Stored first, as Spark reads what it sorts twice: for the bounds of the tasks and for the rows.
+    named = _stored(
+        docs.mapInArrow(_named, "key bigint, name bigint, content bigint, first bigint, last bigint, again boolean"),
+        f"{folder}/named",
+    )
     judged = _stored(
-        named.repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_compared, "key bigint, first bigint, last bigint, open boolean"),
-        "stretches",
+        _sorted(named, "name", "content", "key", "first").mapInArrow(_compared, "key bigint, first bigint, last bigint, open boolean"),
+        f"{folder}/judged",
     )
+    _removed(spark, f"{folder}/named")
     spans = F.collect_list(F.struct("first", "last")).alias("spans")
     opened = judged.filter("open").groupBy("key").agg(spans)
-    windows = _stored(
-        docs.join(opened, "key").mapInArrow(_windows, "window bigint, key bigint, first bigint"), "windows"
-    )
-    place = F.struct("key", "first")
-    earliest = _stored(
-        windows.groupBy("window").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).filter("n > 1").drop("n"), "earliest"
+    windows = _stored(docs.join(opened, "key").mapInArrow(_windows, "window bigint, key bigint, first bigint"), f"{folder}/windows")
+    found = _stored(
+        _sorted(windows, "window", "key", "first").mapInArrow(_later, "window bigint, key bigint, first bigint, place string"),
+        f"{folder}/later",
     )
-    later = windows.join(earliest, "window").filter(place != F.col("earliest")).select("key", "first", F.col("first").alias("last"))
+    _removed(spark, f"{folder}/windows")
+    # One head and one tail for each task: a head is later if a task before it ends with the same window.
+    tails = found.filter("place = 'tail'").select("window", F.struct("key", "first").alias("tail"))
+    heads = found.filter("place = 'head'").join(tails, "window").filter(F.col("tail") < F.struct("key", "first"))
+    later = found.filter("place = 'later'").union(heads.select(found.columns)).select("key", "first", F.col("first").alias("last"))
     return judged.filter("not open").select("key", "first", "last").union(later).groupBy("key").agg(spans).withColumnRenamed("key", key)
 
 

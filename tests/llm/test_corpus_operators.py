@@ -94,18 +94,8 @@ def test_edit_distance_to_the_best_part():
     assert decontamination.infix_distance("abcd", "") == 4
 
 
-def test_repeated_passages_match_all_windows(spark):
-    rng = random.Random(2)
-    passage, rows = "".join(rng.choices("abc é", k=3000)), []
-    for i in range(60):
-        text = "".join(rng.choices("abcdef ü", k=rng.randrange(300)))
-        for _ in range(rng.randrange(3)):
-            start = rng.randrange(2800)
-            text += passage[start : start + rng.randrange(60, 260)] + rng.choice(["", "x", "yz"])
-        rows.append((3 * i, text + "ab" * rng.randrange(120) * (i % 9 == 0) + "q" * rng.randrange(220) * (i % 11 == 0)))
-    rows += [(1000, None), (1001, ""), (1002, rows[5][1])]
-    docs = spark.createDataFrame([(*r, "old") for r in rows], "doc_id long, text string, kept string")
-    got = {r.doc_id: r for r in repeated_passages.remove_repeated(docs).collect()}
+def check_repeated(rows, got):
+    """Compare what was removed with a look at every window of 100 bytes."""
     seen = set()
     for key, text in rows:
         data = (text or "").encode()
@@ -118,3 +108,27 @@ def test_repeated_passages_match_all_windows(spark):
         row = got[key]
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(data), sum(gone), runs)
         assert bytes(row.kept) == bytes(b for b, g in zip(data, gone) if not g)
+
+
+def test_repeated_passages_match_all_windows(spark):
+    rng = random.Random(2)
+    passage, rows = "".join(rng.choices("abc é", k=3000)), []
+    for i in range(60):
+        text = "".join(rng.choices("abcdef ü", k=rng.randrange(300)))
+        for _ in range(rng.randrange(3)):
+            start = rng.randrange(2800)
+            text += passage[start : start + rng.randrange(60, 260)] + rng.choice(["", "x", "yz"])
+        rows.append((3 * i, text + "ab" * rng.randrange(120) * (i % 9 == 0) + "q" * rng.randrange(220) * (i % 11 == 0)))
+    rows += [(1000, None), (1001, ""), (1002, rows[5][1])]
+    docs = spark.createDataFrame([(*r, "old") for r in rows], "doc_id long, text string, kept string")
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated(docs).collect()}
+    check_repeated(rows, got)
+
+
+def test_windows_that_fill_several_tasks_are_found_in_each(spark):
+    # One passage in many documents: its windows are one group that sorting splits over all tasks.
+    rng = random.Random(8)
+    passage = "".join(rng.choices("abcdefgh", k=130))
+    rows = [(i, "".join(rng.choices("xyz ", k=60)) + passage + "".join(rng.choices("uvw ", k=60))) for i in range(400)]
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    check_repeated(rows, got)
