@@ -186,6 +186,7 @@ SERIES_HOURLY_SQL = _series_sql("date_trunc('hour', dt)")
 SERIES_2DAY_SQL = _series_sql(f"time_bucket(INTERVAL 2 DAY, dt, {_ORIGIN})")
 SERIES_WEEKLY_SQL = _series_sql(f"time_bucket(INTERVAL 7 DAY, dt, {_ORIGIN})")
 SERIES_MONTHLY_SQL = _series_sql("date_trunc('month', dt)")
+MONTHLY_PRESENT_SQL = _series_sql("date_trunc('month', dt)", where="WHERE sample_value <> -9999 AND NOT isnan(sample_value)")
 SERIES_YEARLY_SQL = _series_sql("date_trunc('year', dt)")
 SERIES_QUARTERLY_SQL = _series_sql("date_trunc('quarter', dt)")
 SERIES_MIN_COUNT_BUCKET_SQL = _series_sql("date_trunc('day', dt)", having="HAVING count(iv) >= 24")
