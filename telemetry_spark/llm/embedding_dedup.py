@@ -1,10 +1,11 @@
 """Near-duplicate embeddings within cells of a spherical k-means clustering.
 
 Equal vectors are first merged into one with a weight.  Each remaining vector
-visits the cell of its nearest centre and all cells whose centres are nearly as
-close, so that neighbours on a border meet.  Cells are compared by matrix
-products of blocks: a large cell is dealt out as pairs of blocks, so no task
-ever holds a whole cell and no pair is written out.  What leaves a task is a
+visits its home, the cell of its nearest centre, and all cells whose borders
+with it are so near that a link may cross them.  Of any two linked vectors at
+least one then visits the other's home.  Cells are compared by matrix products
+of blocks: a large cell is dealt out as pairs of blocks, so no task ever holds a
+whole cell and no pair is written out.  What leaves a task is a
 count for each vector and links that join the same groups as all its pairs.
 """
 
@@ -28,8 +29,8 @@ MAX_CELLS = 4096
 # Centres are fitted on the driver, on about so many vectors for each cell.
 SAMPLE_PER_CELL = 20
 ROUNDS = 10
-# A vector visits all cells whose centre's cosine is at most this much below the best.
-BORDER = 0.1
+# Added to the distance of borders, far above the rounding of cosines.
+ROUNDING = 1e-6
 # About so many vectors of a cell make a block; a task compares two blocks at a time.
 BLOCK = 1000
 
@@ -52,6 +53,21 @@ def fit_centres(rows: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
+def visited_cells(rows: np.ndarray, centres: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
+    """For each unit vector the cells in which it meets all that it may link with.
+
+    Let u and v be linked and at home in cells a and b.  Then u.(a - b) and
+    v.(b - a) are not negative, and their sum (u - v).(a - b) is at most
+    |u - v| |a - b|.  So one of them is at most half of that.
+    """
+    reach = np.sqrt(max(0.0, 2 - 2 * min_cosine)) / 2
+    for first in range(0, len(rows), BLOCK):
+        cosines = rows[first : first + BLOCK] @ centres.T
+        home = cosines.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+        yield from map(np.flatnonzero, cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + ROUNDING)
+
+
 def _centres(nodes: DataFrame) -> dict[int, np.ndarray]:
     """Centres for each length of vector."""
     found = {}
@@ -119,9 +135,9 @@ def near_duplicates(
             out: list = [None] * len(vectors)
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
-                cosines = _unit_rows(vectors.take(pa.array(at)), size) @ shared.value[size].T
-                for i, near in zip(at, cosines >= cosines.max(axis=1, keepdims=True) - BORDER):
-                    out[i] = np.flatnonzero(near)
+                rows = _unit_rows(vectors.take(pa.array(at)), size)
+                for i, cells in zip(at, visited_cells(rows, shared.value[size], min_cosine)):
+                    out[i] = cells
             yield pa.array(out, pa.list_(pa.int32()))
 
     placed = checkpointed(nodes.withColumn("cells", visited("vector")).withColumn("cell", F.explode("cells")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -68,6 +69,19 @@ def test_embedding_groups_match_all_pairs_in_cells_and_blocks(spark, monkeypatch
     assert {i: r.n_links for i, r in got.items()} == {i: sum(i in pair for pair in near) for i in label}
 
 
+def test_links_across_borders_of_cells_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "fit_centres", lambda rows, cells: np.eye(16))
+    rows = []
+    for i, j in itertools.combinations(range(16), 2):
+        for degrees in (34.5, 55.5):  # 21 degrees apart, evenly about the border
+            vector = np.zeros(16)
+            vector[[i, j]] = np.cos(np.radians(degrees)), np.sin(np.radians(degrees))
+            rows.append((len(rows), vector.tolist(), 0))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(table).collect()}
+    assert got == {i: (1, i - i % 2) for i in range(len(rows))}
+
+
 def test_benchmark_items_are_found_with_changes(spark):
     rng = random.Random(5)
     vocabulary = [a + b for a in WORDS for b in WORDS]
