@@ -5,15 +5,15 @@ writes down the current word and then, as a random function of step and word
 says, stays or moves on.  Runs that differ by few insertions, deletions and
 replacements give rows that agree in most places, so edit distance becomes
 Hamming distance.  Hashes of a few sampled places then find rows that nearly
-agree.  Rows of documents start at every few words and rows of items at every
-word, with lengths up to that of the item, so that any copy meets several of
-them.  What meets is checked by its exact edit distance.
+agree.  Rows of items start at every word, with lengths up to that of the item.
+Short rows of documents also start at every word and longer ones at every few
+words, so that any copy meets several of them.  What meets is checked by its exact edit distance.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from itertools import islice
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 MIN_SIMILARITY = 0.8
 # Shorter items are too common to tell a leak.
 MIN_WORDS = 8
-# Rows of documents start at every so many words.
+# Rows of documents start at every so many words, those of the shortest walk at every word.
 STRIDE = 4
 # Steps of a walk, and the words that an item needs for it (a step moves on half the time).
 WALKS = {8: 5, 16: 10, 32: 20, 64: 38}
@@ -35,9 +35,10 @@ LONG_ENOUGH = 32
 # Places that one hash samples.
 SAMPLED = 4
 # Hashes are repeated until copies whose rows agree in this share of places are found this surely,
-# given that at least so many rows of a copy meet.
+# given how many rows of a copy meet: up to so many, as far as they fit into the item side by side.  Rows that
+# overlap share their changed words, so they count once.
 AGREEMENT, RECALL, MEETINGS = 0.7, 0.99, 3
-REPEATS = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT**SAMPLED) / MEETINGS)
+REPEATS = {n: math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT**SAMPLED) / n) for n in range(1, MEETINGS + 1)}
 # Random functions of the walk; the repetitions sample the rows of each in turn.
 FUNCTIONS = 2
 # Rows that met by their samples must agree in this share of all places, and the document must have this
@@ -55,7 +56,7 @@ POWERS = np.cumprod(np.append(np.uint64(1), np.full(1 << 16, BASE, np.uint64)))
 _random = np.random.default_rng(7)
 STEP_MIX = _random.integers(1, 1 << 63, (FUNCTIONS, max(WALKS)), np.uint64) | np.uint64(1)
 PLACE_MIX = _random.integers(1, 1 << 63, SAMPLED, np.uint64) | np.uint64(1)
-PLACES = {(r, steps): sorted(_random.choice(steps, SAMPLED, replace=False)) for r in range(REPEATS) for steps in WALKS}
+PLACES = {(r, steps): sorted(_random.choice(steps, SAMPLED, replace=False)) for r in range(max(REPEATS.values())) for steps in WALKS}
 
 
 class Words(NamedTuple):
@@ -95,12 +96,12 @@ def _walk(words: np.ndarray, starts: np.ndarray, function: int, steps: int) -> I
         at += (word * mix >> np.uint64(63)).astype(np.int64)
 
 
-def row_hashes(words: np.ndarray, starts: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each repetition and each of some lengths of walk, a hash of the sampled places of the rows from ``starts``."""
+def row_hashes(words: np.ndarray, starts: np.ndarray, rows: Collection[tuple[int, int]]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each of some repetitions with a length of walk, a hash of the sampled places of the rows from ``starts``."""
     for function in range(FUNCTIONS):
-        wanted = [(r, steps) for r in range(function, REPEATS, FUNCTIONS) for steps in lengths]
+        wanted = [(r, steps) for r, steps in rows if r % FUNCTIONS == function]
         totals = {which: np.zeros(len(starts), np.uint64) for which in wanted}
-        for step, word in enumerate(_walk(words, starts, function, max(lengths, default=0))):
+        for step, word in enumerate(_walk(words, starts, function, max((steps for _, steps in wanted), default=0))):
             sampling = [which for which in wanted if step in PLACES[which]]
             if sampling:
                 mixed = word ^ word >> np.uint64(31)
@@ -149,16 +150,17 @@ class ItemIndex:
         item = np.repeat(np.arange(len(sizes)), sizes)
         offset = np.arange(len(item)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         # Each word starts a row of the longest walk that the rest of the item has room for.  Short walks meet
-        # other text too often, so they are only for items without room for longer ones.
+        # other text too often, so they are only for items in which longer ones are not sure of enough meetings.
         length, least = np.zeros(len(item), np.int64), np.full(len(sizes), min(WALKS))
         for steps, room in WALKS.items():
             if steps <= LONG_ENOUGH:
-                least[sizes >= room + STRIDE] = steps
+                least[sizes >= room + MEETINGS * STRIDE - 1] = steps
             length[(sizes[item] - offset >= room) & (steps >= least[item])] = steps
-        self.lengths = [steps for steps in WALKS if (length == steps).any()]
+        repeats = np.array([REPEATS[min(n // WALKS[min(WALKS)], MEETINGS)] for n in sizes], np.int64)[item]
+        rows = [(r, steps) for r, steps in PLACES if ((length == steps) & (repeats > r)).any()]
         self.tables = {}
-        for r, steps, hashes in row_hashes(self.words, self.bases[item] + offset, self.lengths):
-            own = np.flatnonzero(length == steps)
+        for r, steps, hashes in row_hashes(self.words, self.bases[item] + offset, rows):
+            own = np.flatnonzero((length == steps) & (repeats > r))
             own = own[np.argsort(hashes[own], kind="stable")]
             bits = len(own).bit_length() + FILTER_BITS
             seen = np.zeros(1 << bits, bool)
@@ -167,10 +169,15 @@ class ItemIndex:
 
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
         """Distinct rows of item and the word at which a copy of it would start, in steps of ``STRIDE``."""
-        starts = np.arange(0, len(hashes), STRIDE)
+        everywhere, shortest = np.arange(len(hashes)), min(WALKS)
+        short = self._met(hashes, everywhere, [x for x in self.tables if x[1] == shortest])
+        long = self._met(hashes, everywhere[::STRIDE], [x for x in self.tables if x[1] > shortest])
+        return np.unique(np.concatenate([np.zeros((0, 2), np.int64), *short, *long]), axis=0)
+
+    def _met(self, hashes: np.ndarray, starts: np.ndarray, kinds: list[tuple[int, int]]) -> Iterator[np.ndarray]:
+        """The candidates that some kinds of rows from ``starts`` lead to."""
         words = np.append(hashes, np.zeros(max(WALKS) + 1, np.uint64))
-        out = [np.zeros((0, 2), np.int64)]
-        for r, steps, rows in row_hashes(words, starts, self.lengths):
+        for r, steps, rows in row_hashes(words, starts, kinds):
             shift, seen, known, item, offset = self.tables[r, steps]
             at = np.flatnonzero(seen[rows >> shift])
             low, high = (np.searchsorted(known, rows[at], side) for side in ("left", "right"))
@@ -179,8 +186,7 @@ class ItemIndex:
             start, item, offset = np.repeat(starts[at], n), item[entry], offset[entry]
             both = zip(*(_walk(w, s, r % FUNCTIONS, steps) for w, s in ((words, start), (self.words, self.bases[item] + offset))))
             near = sum((a == b).astype(np.int64) for a, b in both) >= LEAST_AGREEMENT * steps
-            out.append(np.column_stack([item, (start - offset) // STRIDE * STRIDE])[near])
-        return np.unique(np.concatenate(out), axis=0)
+            yield np.column_stack([item, (start - offset) // STRIDE * STRIDE])[near]
 
     def search(self, texts: list[str], min_similarity: float) -> list[dict[int, float]]:
         """For each text, the items found in it with the similarity of the best copy."""

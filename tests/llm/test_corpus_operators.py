@@ -102,6 +102,24 @@ def test_benchmark_items_are_found_with_changes(spark):
     assert decontamination.find_leaks(tables[0], tables[1].limit(0)).isEmpty()
 
 
+def test_copies_near_the_limit_are_found_at_any_length():
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(5000)]
+    for n in (8, 11, 14, 17, 25):
+        items, texts = [], []
+        for i in range(300):
+            item = copy = rng.choices(vocabulary, k=n)
+            for _ in range(n):  # as many words replaced as the limit allows
+                at = rng.randrange(n)
+                changed = [*copy[:at], rng.choice(vocabulary), *copy[at + 1 :]]
+                if decontamination.infix_distance(" ".join(item), " ".join(changed)) <= 0.2 * len(" ".join(item)):
+                    copy = changed
+            items.append((i, " ".join(item)))
+            texts.append(" ".join([*rng.choices(vocabulary, k=rng.randrange(20, 60)), *copy, *rng.choices(vocabulary, k=30)]))
+        found = decontamination.ItemIndex(items).search(texts, 0.8)
+        assert sum(i in leaks for i, leaks in enumerate(found)) >= 0.98 * len(items), n
+
+
 def test_edit_distance_to_the_best_part():
     assert decontamination.infix_distance("abcd", "xxabcdxx") == 0
     assert decontamination.infix_distance("abcd", "xxabxdxx") == 1
