@@ -3,11 +3,17 @@
 Texts are brought into one canonical form first: case, punctuation, line
 breaks, copyright lines and equivalent spellings do not matter.  What then has
 the digest of a known text is that licence.  Whole documents are looked up, and
-so is each line, since a licence notice is mostly a line of its own.
+so is each line, since a licence notice is mostly a line of its own.  Longer
+texts are also found inside documents, however their lines are broken: where the
+opening words of a known text stand, as much text as it has is looked up.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +27,22 @@ SPELLINGS = {
     "non commercial": "noncommercial",
     "whilst": "while",
     "favour": "favor",
+    "https": "http",
 }
-COPYRIGHT_LINE = "^(copyright|c [0-9]{4}|all rights reserved)( |$)"
+# Lines of a licence may also begin with the word copyright, depending on where they are broken.
+COPYRIGHT_LINE = (
+    "^(copyright(?! ("
+    "also|and|are|as|by|disclaimer|doctrines|for|holder|holders|if|interest|interests|is|law|"
+    "laws|license|like|line|notice|notices|on|owner|owners|ownership|patent|permission|rights|"
+    "statement|those|to|treaty"
+    ")( |$)) |c [0-9]{4}( |$)|all rights reserved( |$))"
+)
+# Full licences and standard headers, in files named by licence; what follows an underscore tells variants apart.
+TEXTS = Path(__file__).with_name("license_texts")
+# The numbered part of a licence, which is often copied without what stands around it.
+TERMS = re.compile(r"^\s*TERMS AND CONDITIONS.*?END OF TERMS AND CONDITIONS", re.MULTILINE | re.DOTALL)
+# Known texts longer than this are found inside documents by their first so many characters.
+OPENING = 80
 
 PERMISSION = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted{}."""
@@ -75,28 +95,57 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
 
 
-def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """``license`` and ``digest`` of each known text."""
-    known = spark.createDataFrame(texts, "license string, text string")
-    whole = F.concat_ws(" ", canonical_lines(F.col("text")))
-    return known.select("license", F.sha2(whole, 256).alias("digest")).distinct()
+def stored_texts() -> Iterator[tuple[str, str]]:
+    """Licences with their full texts and headers, and the forms in which these are copied."""
+    for path in sorted(TEXTS.glob("*.txt")):
+        name, text = path.stem.partition("_")[0], path.read_text(encoding="utf-8")
+        yield name, text
+        if terms := TERMS.search(text):
+            yield name, terms[0]
+            yield name, text[: terms.end()]
+        if name.startswith("BSD"):
+            yield name, re.sub(r"^\s*[0-9]\. ", "* ", text, flags=re.MULTILINE)
+
+
+def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """``license``, ``digest``, ``opening`` and ``n_chars`` of each known text."""
+    known = spark.createDataFrame([*KNOWN, *stored_texts()] if texts is None else texts, "license string, text string")
+    whole = known.select("license", F.concat_ws(" ", canonical_lines(F.col("text"))).alias("whole"))
+    return whole.select(
+        "license", F.sha2("whole", 256).alias("digest"), F.left("whole", F.lit(OPENING)).alias("opening"), F.length("whole").alias("n_chars")
+    ).distinct()
+
+
+def _inside(whole: Column, opening: str, sizes: list[int]) -> Column:
+    """The parts of a text that begin with ``opening`` at the start of a word and have one of some sizes."""
+    pieces = F.split(F.concat(F.lit(" "), whole), re.escape(" " + opening))
+    after = F.transform(
+        F.sequence(F.lit(2), F.size(pieces)),
+        lambda k: F.concat(F.lit(opening), F.array_join(F.slice(pieces, k, F.size(pieces)), " " + opening)),
+    )
+    parts = F.flatten(F.transform(after, lambda rest: F.array(*(F.left(rest, F.lit(n)) for n in sizes))))
+    return F.when(F.contains(whole, F.lit(opening)) & (F.size(pieces) > 1), parts).otherwise(F.array().cast("array<string>"))
 
 
 def find_licenses(df: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each document and licence found in it, with ``key``, ``license``, ``is_whole`` and ``n_lines``.
 
-    ``known`` has ``license`` and ``digest`` columns.  ``is_whole`` tells that
+    ``known`` is a table as ``known_licenses`` makes it.  ``is_whole`` tells that
     the document is nothing but the licence, and ``n_lines`` counts the lines
-    that are known texts.  Null and empty documents, and those without a known
+    that are known texts; a longer text among others has neither.  Null and empty documents, and those without a known
     text, have no row.  Rows that repeat a key count together.
     """
     lines = df.select(F.col(key).alias("key"), canonical_lines(F.col(text)).alias("lines")).filter(F.size("lines") > 0)
-    whole = F.struct(F.concat_ws(" ", "lines").alias("part"), F.lit(True).alias("is_whole"))
-    each = F.transform("lines", lambda line: F.struct(line.alias("part"), F.lit(False).alias("is_whole")))
-    parts = lines.select("key", F.inline(F.concat(F.array(whole), each)))
-    digests = parts.select("key", "is_whole", F.sha2("part", 256).alias("digest"))
-    small = bounded_broadcast(known)
-    found = digests.join(known if small is None else small, "digest")
+    lines = lines.withColumn("whole", F.concat_ws(" ", "lines"))
+    openings = known.filter(F.col("n_chars") > OPENING).groupBy("opening").agg(F.collect_set("n_chars").alias("sizes")).collect()
+    part = lambda text, is_whole, is_line: F.struct(text.alias("part"), F.lit(is_whole).alias("is_whole"), F.lit(is_line).alias("is_line"))
+    each = F.transform("lines", lambda line: part(line, False, True))
+    inside = [F.transform(_inside(F.col("whole"), r["opening"], r["sizes"]), lambda text: part(text, False, False)) for r in openings]
+    parts = lines.select("key", F.inline(F.concat(F.array(part(F.col("whole"), True, False)), each, *inside)))
+    digests = parts.select("key", "is_whole", "is_line", F.sha2("part", 256).alias("digest"))
+    names = known.select("license", "digest").distinct()
+    small = bounded_broadcast(names)
+    found = digests.join(names if small is None else small, "digest")
     return found.groupBy(F.col("key").alias(key), "license").agg(
-        F.max("is_whole").alias("is_whole"), F.count_if(~F.col("is_whole")).alias("n_lines")
+        F.max("is_whole").alias("is_whole"), F.count_if("is_line").alias("n_lines")
     )

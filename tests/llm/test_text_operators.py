@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -110,3 +111,19 @@ def test_licenses_are_found_in_any_spelling(spark):
     got = licenses.find_licenses(docs, licenses.known_licenses(spark)).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(1, "MIT", True, 0), (2, "MIT", False, 1)]
     assert licenses.find_licenses(docs.limit(0), licenses.known_licenses(spark)).isEmpty()
+
+
+def test_full_licenses_are_found_alone_and_inside_other_text(spark):
+    rows, want = [], set()
+    for path in sorted(licenses.TEXTS.glob("*.txt")):
+        name, text = path.stem.partition("_")[0], path.read_text()
+        terms = licenses.TERMS.search(text)
+        inner = textwrap.fill(terms[0] if terms else text, 61) if name != "LGPL-3.0" else text
+        commented = "int x;\n/*\n" + "".join(f" * {line}\n" for line in inner.splitlines()) + " */\nint main();"
+        rows += [(len(rows), text), (len(rows) + 1, commented)]
+        want |= {(len(rows) - 2, name, True), (len(rows) - 1, name, False)}
+    rows.append((len(rows), "# " + textwrap.fill(licenses.MIT_GRANT, 50).replace("\n", "\n# ") + "\n\nimport os"))
+    want.add((len(rows) - 1, "MIT", False))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.license, r.is_whole) for r in licenses.find_licenses(docs, licenses.known_licenses(spark)).collect()}
+    assert want <= got
