@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_spark.llm import byte_bpe, decontamination, jobs, language_id, repeated_passages, simhash
-from telemetry_spark.sources.files import run_folder
+from telemetry_spark.sources.files import numbered_rows, run_folder
 
 # A text that no known language codes better than this is not language.
 MAX_BITS_PER_BYTE = 7.5
@@ -28,9 +28,12 @@ def keep_language(spark: SparkSession, docs: DataFrame, tables_folder: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the first document of each group of near-duplicates: one row, also if rows repeat or have no ``doc_id``."""
+    rows = numbered_rows(docs)
+    groups = simhash.near_duplicates(rows, key="_row").select("_row", "component_id")
+    place = F.struct(F.isnull("doc_id"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
@@ -49,8 +52,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_folder: s
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = decontamination.find_leaks(docs, jobs.read(spark, tables_folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = numbered_rows(docs)
+    leaks = decontamination.find_leaks(rows, jobs.read(spark, tables_folder, "benchmark"), key="_row")
+    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:

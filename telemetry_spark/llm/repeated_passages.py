@@ -1,7 +1,8 @@
 """Remove passages that already stand earlier in the corpus.
 
 A byte is removed if it lies in a string of ``LENGTH`` bytes that also starts
-earlier: in a document with a smaller key, or further up in the same one.
+earlier: in a document with a smaller key, in an earlier row with the same key, or
+further up in the same text.
 
 Sorting every suffix of a corpus takes many times its size.  As in the
 difference-cover construction, only sampled positions are named and sorted, and
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetry_spark.sources.files import run_folder, session_conf
+from telemetry_spark.sources.files import numbered_rows, run_folder, session_conf
 
 LENGTH = 100
 NAMED = 48
@@ -40,6 +41,7 @@ BLOCK_BYTES = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+NAMED_COLUMNS = ["key", "row", "name", "content", "first", "last", "again"]
 # Shuffle files of a finished step are not needed by the next one.
 TIDY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -100,13 +102,13 @@ def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of whole texts.  A stretch that a piece of a long text cuts may repeat windows in its other part."""
     for batch in batches:
         out = []
-        for key, text in zip(batch["key"].to_pylist(), batch["text"]):
+        for key, row, text in zip(batch["key"].to_pylist(), batch["row"].to_pylist(), batch["text"]):
             data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
             for start, piece in _pieces(data):
                 name, content, first, last, again = stretches(piece)
-                out.append((np.full(len(name), key), name.view(np.int64), content.view(np.int64), first + start, last + start, again))
+                out.append((np.full(len(name), key), np.full(len(name), row), name.view(np.int64), content.view(np.int64), first + start, last + start, again))
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["key", "name", "content", "first", "last", "again"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], NAMED_COLUMNS)
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,21 +128,21 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several[[0, -1]] = True
         is_open = new_content & (several[group] | batch["again"].to_numpy(zero_copy_only=False))
         kept = pa.array(~new_content | is_open)
-        out = batch.select(["key", "first", "last"]).append_column("open", pa.array(is_open))
+        out = batch.select(["row", "first", "last"]).append_column("open", pa.array(is_open))
         yield out.filter(kept)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash of each window of open stretches."""
     for batch in batches:
-        for key, text, spans in zip(batch["key"].to_pylist(), batch["text"], batch["spans"].to_pylist()):
+        for key, row, text, spans in zip(*(batch[c].to_pylist() for c in ("key", "row")), batch["text"], batch["spans"].to_pylist()):
             data = np.frombuffer(text.as_py().encode(), np.uint8)
             for span in spans:
                 for start, piece in _pieces(data, span["first"], span["last"]):
                     found = Hashes(piece).all(LENGTH).view(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found), pa.array(np.full(len(found), key)), pa.array(start + np.arange(len(found)))],
-                        ["window", "key", "first"],
+                        [pa.array(x) for x in (found, np.full(len(found), key), np.full(len(found), row), start + np.arange(len(found)))],
+                        ["window", "key", "row", "first"],
                     )
 
 
@@ -183,33 +185,37 @@ def _sorted(df: DataFrame, *order: str) -> DataFrame:
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``spans``: first and last start of windows that also start earlier, for documents that have any."""
-    docs = df.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")).filter(F.octet_length("text") >= LENGTH)
+def repeated_spans(df: DataFrame, key: str, text: str, row: str) -> DataFrame:
+    """``row`` and ``spans``: first and last start of windows that also start earlier, for rows that have any.
+
+    ``row`` numbers the rows.  Those without a key come first.
+    """
+    order = F.coalesce(F.col(key).cast("bigint"), F.lit(-(1 << 63))).alias("key")
+    docs = df.select(order, F.col(row).alias("row"), F.col(text).alias("text")).filter(F.octet_length("text") >= LENGTH)
     spark, folder = df.sparkSession, run_folder(df.sparkSession, "repeated_passages")
     # Stored first, as Spark reads what it sorts twice: for the bounds of the tasks and for the rows.
     named = _stored(
-        docs.mapInArrow(_named, "key bigint, name bigint, content bigint, first bigint, last bigint, again boolean"),
+        docs.mapInArrow(_named, "key bigint, row bigint, name bigint, content bigint, first bigint, last bigint, again boolean"),
         f"{folder}/named",
     )
     judged = _stored(
-        _sorted(named, "name", "content", "key", "first").mapInArrow(_compared, "key bigint, first bigint, last bigint, open boolean"),
+        _sorted(named, "name", "content", "key", "row", "first").mapInArrow(_compared, "row bigint, first bigint, last bigint, open boolean"),
         f"{folder}/judged",
     )
     _removed(spark, f"{folder}/named")
     spans = F.collect_list(F.struct("first", "last")).alias("spans")
-    opened = judged.filter("open").groupBy("key").agg(spans)
-    windows = _stored(docs.join(opened, "key").mapInArrow(_windows, "window bigint, key bigint, first bigint"), f"{folder}/windows")
+    opened = judged.filter("open").groupBy("row").agg(spans)
+    windows = _stored(docs.join(opened, "row").select("key", "row", "text", "spans").mapInArrow(_windows, "window bigint, key bigint, row bigint, first bigint"), f"{folder}/windows")
     found = _stored(
-        _sorted(windows, "window", "key", "first").mapInArrow(_later, "window bigint, key bigint, first bigint, place string"),
+        _sorted(windows, "window", "key", "row", "first").mapInArrow(_later, "window bigint, key bigint, row bigint, first bigint, place string"),
         f"{folder}/later",
     )
     _removed(spark, f"{folder}/windows")
     # One head and one tail for each task: a head is later if a task before it ends with the same window.
-    tails = found.filter("place = 'tail'").select("window", F.struct("key", "first").alias("tail"))
-    heads = found.filter("place = 'head'").join(tails, "window").filter(F.col("tail") < F.struct("key", "first"))
-    later = found.filter("place = 'later'").union(heads.select(found.columns)).select("key", "first", F.col("first").alias("last"))
-    return judged.filter("not open").select("key", "first", "last").union(later).groupBy("key").agg(spans).withColumnRenamed("key", key)
+    tails = found.filter("place = 'tail'").select("window", F.struct("key", "row", "first").alias("tail"))
+    heads = found.filter("place = 'head'").join(tails, "window").filter(F.col("tail") < F.struct("key", "row", "first"))
+    later = found.filter("place = 'later'").union(heads.select(found.columns)).select("row", "first", F.col("first").alias("last"))
+    return judged.filter("not open").select("row", "first", "last").union(later).groupBy("row").agg(spans).withColumnRenamed("row", row)
 
 
 def _cut(text: str | None, firsts: np.ndarray, lasts: np.ndarray) -> tuple[int, int, int, bytes]:
@@ -229,8 +235,8 @@ def remove_repeated(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept`` (the bytes left) to each document.
 
     Strings are judged on the input, not on what is left, and never reach across
-    documents.  Null, empty and short texts lose nothing.  ``key`` is a whole number
-    that no two rows share.  Columns named like the outputs are replaced.
+    documents.  Null, empty and short texts lose nothing.  ``key`` is a whole number.
+    Of rows that share one, or have none, any may count as the earlier.  Columns named like the outputs are replaced.
     """
 
     @F.arrow_udf("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
@@ -245,6 +251,6 @@ def remove_repeated(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     names = ("n_bytes", "n_removed", "n_spans", "kept")
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in names]
-    spans = repeated_spans(df, key, text).select(F.col(key).alias("_key"), F.col("spans").alias("_spans"))
-    joined = df.select(*kept).join(spans, F.col(key) == F.col("_key"), "left")
+    rows = numbered_rows(df.select(*kept))
+    joined = rows.join(repeated_spans(rows, key, text, "_row").withColumnRenamed("spans", "_spans"), "_row", "left")
     return joined.select(*kept, cut(F.col(text), F.col("_spans")).alias("_cut")).select(*kept, *(f"_cut.{n}" for n in names))

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -46,6 +47,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/telemetry/{job}/{uuid.uuid4().hex}"
 
 
+def numbered_rows(df: DataFrame, name: str = "_row") -> DataFrame:
+    """``df`` stored as Parquet with a number of its own for each row, which stays the same however often it is read."""
+    path = run_folder(df.sparkSession, "numbered_rows")
+    numbered = df.withColumn(name, F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    return df.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply SQL settings for the duration of one write, then restore them."""

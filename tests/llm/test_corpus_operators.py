@@ -157,6 +157,13 @@ def test_repeated_passages_match_all_windows(spark):
     check_repeated(rows, got)
 
 
+def test_repeated_rows_lose_their_text_but_once(spark):
+    text = "".join(random.Random(9).choices("abcdefgh ", k=400))
+    rows = [(1, text), (1, text), (None, text[::-1]), (None, text[::-1]), (3, text)]
+    got = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.n_removed) for r in got) == [("1", 0), ("1", 400), ("3", 400), ("None", 0), ("None", 400)]
+
+
 def test_windows_that_fill_several_tasks_are_found_in_each(spark):
     # One passage in many documents: its windows are one group that sorting splits over all tasks.
     rng = random.Random(8)

@@ -8,6 +8,14 @@ import corpus_pipeline
 from telemetry_spark.sources import run_folder
 
 
+def run_pipeline(spark, rows, item="an item that stands in none of the documents at all", lang="xx"):
+    folder = run_folder(spark, "pipeline_test")
+    docs = spark.createDataFrame([(i, t, lang, "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return corpus_pipeline.run(spark, folder).collect()
+
+
 def test_each_stage_drops_what_it_is_for(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(3000)]
@@ -15,10 +23,15 @@ def test_each_stage_drops_what_it_is_for(spark):
     item = " ".join(rng.choices(words, k=30))
     rows = [*enumerate(texts), (50, None), (51, "123"), (52, texts[0]), (53, texts[1][:300] + " " + " ".join(rng.choices(words, k=90)))]
     rows.append((54, f"{' '.join(rng.choices(words, k=50))} {item} {' '.join(rng.choices(words, k=50))}"))
-    folder = run_folder(spark, "pipeline_test")
-    docs = spark.createDataFrame([(i, t, "xx", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
-    docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
-    kept = {r.doc_id: r.ids for r in corpus_pipeline.run(spark, folder).collect()}
+    kept = {r.doc_id: r.ids for r in run_pipeline(spark, rows, item)}
     assert set(kept) == {*range(30), 53}
     assert all(kept.values())
+
+
+def test_one_of_repeated_rows_is_kept(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(3000)]
+    a, b, c, d, item = (" ".join(rng.choices(words, k=120)) for _ in range(5))
+    kept = run_pipeline(spark, [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (None, d), (None, item), (1, item)], item)
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "2", "None", "None"]
+    assert all(len(r.ids) > 100 for r in kept)
