@@ -52,6 +52,8 @@ ARTICLES = frozenset(("article", "main"))
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A sibling of the best container needs this share of its score.
 SIBLING_SHARE = 0.2
+# A wrapper named after other things is kept if this share of the page's text, without links, is its own.
+MOST_TEXT = 0.8
 # Above this share of text in links, a sibling is a list of links.
 MOST_LINKS = 0.5
 
@@ -59,10 +61,11 @@ MOST_LINKS = 0.5
 class Node:
     """An element; ``parts`` holds its texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "size", "linked", "score")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "size", "linked", "score")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.named = False  # dropped only for a word in its class, id or role
         self.parts: list[str | Node] = []
         self.size = self.linked = 0
         self.score = 0.0
@@ -108,6 +111,12 @@ class TreeBuilder(HTMLParser):
         named = dict(attrs)
         if "hidden" in named or "display:none" in (named.get("style") or "").replace(" ", "").lower():
             return True
+        return False
+
+    def _is_named(self, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether a class, id or role marks something else than the article."""
+        in_article = any(self.counts[t] for t in ARTICLES)
+        named = dict(attrs)
         names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
         words = {w.lower() for w in WORDS.findall(names)}
         return not words.isdisjoint(NOT_ARTICLE) or PAGE_HEADER in words and not in_article
@@ -123,6 +132,8 @@ class TreeBuilder(HTMLParser):
             self.open.parts.append(Node(tag, self.open, True) if tag == "hr" else " " if tag == "br" else "")
             return
         node = Node(tag, self.open, self._is_dropped(tag, attrs))
+        if not node.dropped and tag not in ARTICLES and tag != "body":
+            node.dropped = node.named = self._is_named(attrs)
         self.open.parts.append(node)
         self.nodes.append(node)
         self.counts[tag] += 1
@@ -148,6 +159,37 @@ def _keep_wrapped_articles(nodes: list[Node]) -> None:
                     node.dropped = False
 
 
+def _keep_named_wrappers(nodes: list[Node]) -> None:
+    """A wrapper that merely mentions a sidebar or the like is kept if it holds the article.
+
+    That is the article or main element inside the fewest such wrappers, or else
+    most of the page's text.  What lies in a wrapper further in does not count.
+    """
+    if not any(n.named for n in nodes):
+        return
+    gone, depth = set(), {}
+    for node in nodes:
+        up = node.parent
+        depth[node] = (depth[up] if up else 0) + node.named
+        if node.dropped and not node.named or node.tag == "a" or up in gone:
+            gone.add(node)
+    for node in reversed(nodes):
+        inner = [p for p in node.parts if isinstance(p, str) or p in depth and p not in gone and not p.named]
+        node.size = sum(len(p.strip()) if isinstance(p, str) else p.size for p in inner)
+    there = [n for n in nodes if n not in gone]
+    if articles := [n for n in there if n.tag in ARTICLES and n.size]:
+        kept = max(articles, key=lambda n: (-depth[n], n.size))
+    else:
+        own = [n for n in there if n.named or n.parent is None]
+        kept = max(own, key=lambda n: n.size)
+        if kept.size < MOST_TEXT * sum(n.size for n in own):
+            return
+    while kept is not None:
+        if kept.named:
+            kept.dropped = False
+        kept = kept.parent
+
+
 def _score(nodes: list[Node]) -> None:
     """Sizes, text in links and points of all elements; children come after parents in ``nodes``."""
     for node in reversed(nodes):
@@ -218,6 +260,7 @@ def main_text(html: str | None) -> str:
     builder.feed(html or "")
     builder.close()
     _keep_wrapped_articles(builder.nodes)
+    _keep_named_wrappers(builder.nodes)
     for node in builder.nodes:  # what lies in a dropped element is dropped
         if node.parent is not None and node.parent.dropped:
             node.dropped = True

@@ -39,6 +39,10 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
         ("<div id=menu>m</div><div><h2>T</h2><div><p>Long, long text</p></div><div class='user-comments'><p>Nice, a, b, c</p></div></div>", "T\n\nLong, long text"),
         ("<body><form><main><p>Inside</p></main></form><script>var a='<p>x</p>'</script>", "Inside"),
         ("<p>a" + "<i>" * 3000, "a"),
+        ("<div class='layout has-sidebar'><article><p>Inside</p></article><div class=sidebar><p>Other</p></div></div>", "Inside"),
+        ("<div class=with-comments><article><p>Text</p></article><div id=comments><article>A longer comment</article></div></div>", "Text"),
+        ("<div class='page has-sidebar'><div class=with-comments><p>One, two, three</p><p>Four</p></div></div>", "One, two, three\n\nFour"),
+        ("<article><p>Text</p></article><div class=related><article>Another, longer text</article></div>", "Text"),
     ],
 )
 def test_main_text(html, text):
