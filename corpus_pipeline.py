@@ -20,9 +20,13 @@ MAX_BITS_PER_BYTE = 7.5
 def keep_language(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Drop documents without a letter and those in no language at all.
 
-    The languages are learned from the labelled documents themselves.
+    The languages are learned from the labelled documents themselves.  If none
+    is labelled, all documents with a letter are kept.
     """
-    found = language_id.predict(docs.withColumn("_text", F.col("text")), language_id.train(docs), "_text")
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(docs.withColumn("_text", F.col("text")), model, "_text")
     is_text = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)
     return found.filter(is_text).select(docs.columns)
 

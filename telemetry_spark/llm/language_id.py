@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 4
-# Training takes about so many texts of each language, and of those only texts up to this length.
+# Training takes about so many texts of each language, and of each text up to this length.
 # This bounds the statistics, which the driver gathers and every worker gets.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 20_000
@@ -114,8 +114,8 @@ def train(df: DataFrame, text: str = "text", label: str = "lang", sample_texts:
     Counting runs on the executors, over an even sample of about
     ``sample_texts`` texts of each language (all, if it has fewer).
     """
-    known = df.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text")).filter(
-        F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS)
+    known = df.select(F.col(label).cast("string").alias("lang"), F.left(F.col(text), F.lit(SAMPLE_CHARS)).alias("text")).filter(
+        F.col("lang").isNotNull() & (F.length("text") > 0)
     )
     totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(totals)

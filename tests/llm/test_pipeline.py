@@ -8,9 +8,9 @@ import corpus_pipeline
 from telemetry_spark.sources import run_folder
 
 
-def run_pipeline(spark, rows, item="an item that stands in none of the documents at all", lang="xx"):
+def run_pipeline(spark, rows, item="an item that stands in none of the documents at all"):
     folder = run_folder(spark, "pipeline_test")
-    docs = spark.createDataFrame([(i, t, lang, "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return corpus_pipeline.run(spark, folder).collect()
@@ -35,3 +35,8 @@ def test_one_of_repeated_rows_is_kept(spark):
     kept = run_pipeline(spark, [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (None, d), (None, item), (1, item)], item)
     assert sorted(str(r.doc_id) for r in kept) == ["1", "2", "None", "None"]
     assert all(len(r.ids) > 100 for r in kept)
+
+
+def test_documents_without_language_labels_are_kept(spark):
+    docs = spark.createDataFrame([(1, "Some text", None), (2, "12 34", None), (3, None, None), (4, "日本語", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_language(spark, docs, "").collect()} == {1, 4}

@@ -82,6 +82,11 @@ def test_languages_are_told_apart(spark):
     assert language_id.predict(docs, language_id.train(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_languages_are_learned_from_long_texts(spark):
+    docs = spark.createDataFrame([("la lo lu " * 5000, "aa"), ("kra kri " * 20, "bb")], "text string, lang string")
+    assert language_id.train(docs).languages == ["aa", "bb"]
+
+
 def test_code_lengths_do_not_depend_on_blocks(spark, monkeypatch):
     docs = spark.createDataFrame([("abc abd", "a"), ("xyz", "b")], "text string, lang string")
     model, texts = language_id.train(docs), ["abc" * 50, "", "xyz abd", "é"]
