@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 # A copy may differ from the item by this share of its characters.
 MIN_SIMILARITY = 0.8
-# Shorter items are too common to tell a leak.
+# Shorter items are only found as exact copies.
 MIN_WORDS = 8
 # Rows of documents start at every so many words, those of the shortest walk at every word.
 STRIDE = 4
@@ -50,6 +50,11 @@ BLOCK_BYTES = 1_000_000
 # A table's filter has 2 to this power of places for each of its hashes.
 FILTER_BITS = 5
 
+# Scripts without spaces, of which each character is a word: first bytes of Chinese and Japanese characters, and first
+# two bytes of Thai, Lao, Burmese, Khmer and rare Chinese ones.
+ALONE = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE300, 0xE9FF), (0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xF0A0, 0xF0B3)):
+    ALONE[_first : _last + 1] = True
 IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 BASE = 0x9E3779B97F4A7C15
 POWERS = np.cumprod(np.append(np.uint64(1), np.full(1 << 16, BASE, np.uint64)))
@@ -68,17 +73,22 @@ class Words(NamedTuple):
     hashes: np.ndarray
 
     def text(self, first: int, last: int) -> str:
-        """Words ``first`` to ``last``, joined by spaces."""
-        spans = zip(self.starts[first:last].tolist(), self.ends[first:last].tolist())
-        return b" ".join(self.data[a:b] for a, b in spans).decode()
+        """Words ``first`` to ``last``, joined by spaces where anything parts them."""
+        starts, ends = self.starts[first:last].tolist(), self.ends[first:last].tolist()
+        return b"".join(self.data[a:b] if a == end else b" " + self.data[a:b] for a, b, end in zip(starts, ends, starts[:1] + ends)).decode()
 
 
 def find_words(data: bytes) -> Words:
-    """Runs of letters and digits in lower-cased UTF-8."""
+    """Runs of letters and digits in lower-cased UTF-8; single characters in scripts without spaces."""
     values = np.frombuffer(data, np.uint8)
     inside = np.concatenate([[False], IS_WORD[values], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    alone = np.flatnonzero(ALONE[values[:-1].astype(np.uint16) << 8 | values[1:]])
+    if len(alone):
+        cuts = np.unique(np.concatenate([alone, alone + np.where(values[alone] >= 0xF0, 4, 3)]))
+        cuts = cuts[inside[cuts] & inside[cuts + 1]]
+        starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
     if not len(starts):
         return Words(data, starts, ends, np.zeros(0, np.uint64))
     place = np.arange(len(values)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(values)]])))
@@ -134,12 +144,22 @@ def infix_distance(item: str, text: str) -> int:
     return best
 
 
+def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` words."""
+    return sum(hashes[k : len(hashes) - length + k + 1] * POWERS[k + 1] for k in range(length))
+
+
 class ItemIndex:
     """Row hashes of some items."""
 
     def __init__(self, items: list[tuple[int, str]]):
         """``items`` are keys with texts."""
         texts = [(key, find_words((text or "").lower().encode())) for key, text in items]
+        self.short: dict[int, dict[int, list[tuple[int, str]]]] = {}
+        for key, words in texts:
+            if 0 < (n := len(words.starts)) < MIN_WORDS:
+                same = self.short.setdefault(n, {}).setdefault(int(_runs(words.hashes, n)[0]), [])
+                same.append((key, words.text(0, n)))
         texts = [(key, words) for key, words in texts if len(words.starts) >= MIN_WORDS]
         self.items = [(key, words.text(0, len(words.starts)), len(words.starts)) for key, words in texts]
         self.distinct = [set(words.hashes.tolist()) for _, words in texts]
@@ -194,6 +214,15 @@ class ItemIndex:
         words = find_words(b"\n".join(parts))
         edges = np.searchsorted(words.starts, np.cumsum([0, *(len(p) + 1 for p in parts)]))
         found: list[dict[int, float]] = [{} for _ in texts]
+        for n, known in self.short.items():
+            if len(words.starts) < n:
+                continue
+            runs = _runs(words.hashes, n)
+            for first in np.flatnonzero(np.isin(runs, np.array(list(known), np.uint64))).tolist():
+                text = int(np.searchsorted(edges, first, "right")) - 1
+                if first + n <= edges[text + 1]:
+                    copy = words.text(first, first + n)
+                    found[text].update((key, 1.0) for key, item in known[int(runs[first])] if item == copy)
         for number, begin in self.candidates(words.hashes).tolist():
             key, item, n = self.items[number]
             slack = STRIDE + math.ceil((1 - min_similarity) * n)
@@ -245,7 +274,8 @@ def find_leaks(
     similar part of the document, divided by the item's length; letters are
     compared in lower case and all else counts as one space between words.  Null
     and empty texts hold nothing, and items of fewer than ``MIN_WORDS`` words are
-    not searched for.  Many items take several passes over the documents.
+    found only as exact copies of whole words.  In scripts without spaces each
+    character counts as a word.  Many items take several passes over the documents.
     """
     docs = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rest = ((r[0], r[1]) for r in items.select(F.col(item_key).cast("bigint"), item_text).toLocalIterator())

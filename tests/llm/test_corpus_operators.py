@@ -120,6 +120,15 @@ def test_copies_near_the_limit_are_found_at_any_length():
         assert sum(i in leaks for i, leaks in enumerate(found)) >= 0.98 * len(items), n
 
 
+def test_short_items_and_scripts_without_spaces():
+    chinese = "春天的早晨他沿着河边慢慢走向学校看见许多白色的鸟"
+    items = [(1, chinese), (2, "Blue whale song"), (3, "水の音"), (4, "สวัสดีครับ"), (5, "..."), (6, "whale")]
+    texts = [f"昨天{chinese[:9]}又{chinese[10:]}。", "a blue\nwhale song!", "blue whale songs", "古池や水の音がする", "พูดว่าสวัสดีครับแล้ว", "blue", "whale song", ""]
+    found = decontamination.ItemIndex(items).search(texts, 0.8)
+    assert [set(f) for f in found] == [{1}, {2, 6}, {6}, {3}, {4}, set(), {6}, set()]
+    assert 0.9 < found[0][1] < 1
+
+
 def test_edit_distance_to_the_best_part():
     assert decontamination.infix_distance("abcd", "xxabcdxx") == 0
     assert decontamination.infix_distance("abcd", "xxabxdxx") == 1
