@@ -18,13 +18,16 @@ from telemetry_spark.llm import (
     html_text,
     language_id,
     licenses,
+    packing,
     quality,
     repeated_passages,
     simhash,
+    source_divergence,
     url_filter,
 )
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 # Of so many equal parts of the labelled documents, one is held out of training.
 FOLDS = 5
 # Documents with at least this score are predicted to be of good quality.
@@ -119,3 +122,22 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document stands earlier in the corpus, with a digest of what is left."""
     cut = repeated_passages.remove_repeated(read(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words that mark each source."""
+    return source_divergence.audit_sources(read(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document lie in the training sequences, with a checksum of each piece."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack(read(spark, folder, "documents"), tokenizer).select(
+        "doc_id",
+        "start",
+        F.call_function("div", F.octet_length("ids"), F.lit(4)).alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
