@@ -1,11 +1,13 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from telemetry_spark.functions.numeric import (
+    double_total,
     exact,
     exact_total,
     fine_part,
     micro_units,
     nan_to_null,
+    reading_totals,
     round_half_up,
     rounded_mean,
     rounded_total,
@@ -24,6 +26,8 @@ __all__ = [
     "nan_to_null",
     "exact",
     "exact_total",
+    "double_total",
+    "reading_totals",
     "fine_part",
     "usable",
     "micro_units",

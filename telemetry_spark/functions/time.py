@@ -52,7 +52,8 @@ def time_bucket(dt: Column | str, code: str = "D", period: int = 1) -> Column:
     unit, n = resolve_unit(code, period)
     origin = F.lit(ORIGIN).cast("timestamp_ntz")
     whole = F.timestamp_diff(unit, origin, dt)  # cut towards the origin, so too late before it
-    diff = whole - F.when(F.timestamp_add(unit, whole, origin) > dt, 1).otherwise(0)
+    too_late = (dt < origin) & (F.timestamp_add(unit, whole, origin) > dt)
+    diff = whole - F.when(too_late, 1).otherwise(0)
     if n == 1:
         start = diff
     else:

@@ -23,16 +23,15 @@ from pyspark.sql import functions as F
 
 from telemetry_spark.functions import (
     bound_literal,
-    in_time_range,
+    double_total,
     exact_total,
-    fine_part,
-    micro_units,
+    in_time_range,
     nan_to_null,
+    reading_totals,
     round_half_up,
     rounded_mean,
     rounded_total,
     time_bucket,
-    usable,
 )
 from telemetry_spark.operators.catalog import catalog_points, point_extents, site_catalog
 from telemetry_spark.operators.joins import bounded_broadcast, key_join
@@ -80,7 +79,7 @@ def bucket_aggregates(
     to_date=None,
     points: DataFrame | None = None,
 ) -> DataFrame:
-    """Per (point, bucket): totals of valid readings, in millionths and of finer ones, and their count.
+    """Per (point, bucket): the ``reading_totals`` of its readings.
 
     ``points`` (a broadcastable one-column frame) restricts the scan to
     those points with a map-side semi join before anything is shuffled.
@@ -90,9 +89,7 @@ def bucket_aggregates(
     if points is not None:
         s = s.join(points, "point", "left_semi")
     return s.groupBy("point", time_bucket("dt", code, period).alias("date_time")).agg(
-        F.sum(micro_units("sample_value")).alias("total"),
-        F.sum(fine_part("sample_value")).alias("fine"),
-        F.count(usable("sample_value")).alias("n_values"),
+        *reading_totals("sample_value")
     )
 
 
@@ -120,7 +117,8 @@ def resample(
     rounded to ``places`` with ties away from zero.  ``min_count`` keeps
     series with at least that many non-null buckets (scope ``series``) or
     buckets with at least that many valid readings (scope ``bucket``).
-    ``keep_exact`` adds the unrounded decimal as ``exact_value``.
+    ``keep_exact`` adds the unrounded decimal as ``exact_value``, and what readings too
+    large for it add to the value as ``large_value``.
     ``labels`` may pass stored (ext_site_id, mtype, point) rows from
     ``series_labels`` so a caller that needs them too computes them once.
     """
@@ -153,12 +151,15 @@ def resample(
     label_side = F.broadcast(labels) if small is not None else labels
     joined = buckets.join(label_side, "point", "inner")
     is_total = F.col("mtype").isin(totals)
-    value = F.when(is_total, rounded_total("total", places, "fine")).otherwise(rounded_mean("total", "n_values", places, "fine"))
+    value = F.when(is_total, rounded_total("total", places, "fine", "large")).otherwise(
+        rounded_mean("total", "n_values", places, "fine", "large")
+    )
     cols = ["ext_site_id", "mtype", "point", "date_time", value.alias("value")]
     if keep_exact:
         whole = exact_total("total", "fine")
         mean = F.when(F.col("n_values") > 0, whole / F.col("n_values"))
         cols.append(F.when(is_total, whole).otherwise(mean).alias("exact_value"))
+        cols.append(F.when(is_total, F.col("large")).otherwise(F.col("large") / F.col("n_values")).alias("large_value"))
     return joined.select(*cols)
 
 
@@ -216,24 +217,24 @@ def rainfall_totals(telemetry: Telemetry, sum_types: Iterable[str] = SUM_TYPES,
     """
     labels = catalog_points(telemetry).filter(F.col("mtype").isin([t.lower() for t in sum_types]))
     per_day = telemetry.samples.groupBy("point", time_bucket("dt", "D").alias("day")).agg(
-        F.sum(micro_units("sample_value")).alias("total"),
-        F.sum(fine_part("sample_value")).alias("fine"),
-        F.count(usable("sample_value")).alias("n"),
+        *reading_totals("sample_value"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
     )
     per_point = per_day.groupBy("point").agg(
         F.sum(F.col("total").cast("decimal(38,0)")).alias("total"),
         F.sum("fine").alias("fine"),
-        F.sum("n").alias("n_readings"),
+        F.sum("large").alias("large"),
+        F.sum("n_values").alias("n_readings"),
         F.min("first_dt").alias("first_dt"),
         F.max("last_dt").alias("last_dt"),
     )
-    whole = F.coalesce(exact_total("total", "fine"), F.lit(0))
+    exact = round_half_up(F.coalesce(exact_total("total", "fine"), F.lit(0)), places)
+    whole = F.when(F.col("large").isNull(), exact).otherwise(F.round(double_total(), places))
     return labels.join(per_point, "point", "inner").select(
         "ext_site_id",
         "point",
-        round_half_up(whole, places).alias("total"),
+        whole.alias("total"),
         "n_readings",
         "first_dt",
         "last_dt",
@@ -242,8 +243,10 @@ def rainfall_totals(telemetry: Telemetry, sum_types: Iterable[str] = SUM_TYPES,
 
 def site_totals(long_exact: DataFrame, places: int = 3) -> DataFrame:
     """Add all of a site's series per bucket (e.g. every rainfall channel)."""
+    exact, large = F.sum("exact_value"), F.sum("large_value")
+    whole = F.round(F.coalesce(exact.cast("double"), F.lit(0.0)) + large, places)
     return long_exact.groupBy("ext_site_id", "date_time").agg(
-        round_half_up(F.sum("exact_value"), places).alias("total"),
+        F.when(large.isNull(), round_half_up(exact, places)).otherwise(whole).alias("total"),
         F.count(F.lit(1)).alias("n_points"),
     )
 

@@ -70,3 +70,16 @@ def well_sites(sites: DataFrame) -> DataFrame:
         well_id("name").alias("well_id"),
         F.col("stripped_id").alias("ext_sys_id"),
     ).filter(F.col("well_id").isNotNull())
+
+
+def site_places(locations: DataFrame) -> DataFrame:
+    """``site``, ``latitude``, ``longitude`` and ``elevation``, once for each site; coordinates off the globe become null."""
+    rows = locations.withColumns(
+        {
+            "latitude": F.when(F.abs("latitude") <= 90, F.col("latitude")),
+            "longitude": F.when(F.abs("longitude") <= 360, F.col("longitude")),
+            "elevation": F.when(F.abs("elevation") < float("inf"), F.col("elevation")),
+        }
+    )
+    place = F.max(F.struct("latitude", "longitude", "elevation")).alias("place")
+    return rows.groupBy("site").agg(place).select("site", "place.*")

@@ -55,6 +55,10 @@ SCHEMAS: dict[str, StructType] = {
         ("ref_point", LongType()),
         ("new_mtype", StringType()),
     ),
+    "site_locations": _schema(
+        ("site", LongType()), ("latitude", DoubleType()), ("longitude", DoubleType()), ("elevation", DoubleType())
+    ),
+    "gaugings": _schema(("gauging", LongType()), ("site", LongType()), ("dt", TimestampNTZType()), ("flow", DoubleType())),
 }
 
 # Result schemas shared by several operators.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetry_spark.functions import fine_part, micro_units, nan_to_null, rounded_mean, rounded_total, time_bucket, usable
+from telemetry_spark.functions import nan_to_null, reading_totals, rounded_mean, rounded_total, time_bucket
 from telemetry_spark.operators.catalog import catalog_points
 from telemetry_spark.operators.ingest import SAMPLE_COLUMNS, classify_samples, known_points
 from telemetry_spark.operators.merge import (
@@ -42,7 +42,7 @@ def read_stream(spark: SparkSession, landing: str, table: str, files_per_batch:
     return reader.parquet(landing)
 
 
-def _start(stream: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+def start_batches(stream: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -83,7 +83,7 @@ def ingest_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, known, clean_path, quarantine_path)
 
-    return _start(stream, sink, checkpoint, "append", available_now)
+    return start_batches(stream, sink, checkpoint, "append", available_now)
 
 
 def daily_series_stream(
@@ -109,9 +109,7 @@ def daily_series_stream(
         raise ValueError("granularity must be 'day' or 'month'")
     labels = checkpointed(catalog_points(telemetry).select("ext_site_id", "mtype", "point"))
     buckets = stream.groupBy("point", time_bucket("dt", "D").alias("date_time")).agg(
-        F.sum(micro_units("sample_value")).alias("total"),
-        F.sum(fine_part("sample_value")).alias("fine"),
-        F.count(usable("sample_value")).alias("n_values"),
+        *reading_totals("sample_value")
     )
 
     def partition():
@@ -119,8 +117,8 @@ def daily_series_stream(
         return day if granularity == "day" else F.trunc(day, "month")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        value = F.when(F.col("mtype").isin(list(SUM_TYPES)), rounded_total("total", places, "fine")).otherwise(
-            rounded_mean("total", "n_values", places, "fine")
+        value = F.when(F.col("mtype").isin(list(SUM_TYPES)), rounded_total("total", places, "fine", "large")).otherwise(
+            rounded_mean("total", "n_values", places, "fine", "large")
         )
         rows = batch.join(labels, "point", "inner").select(
             "ext_site_id", "mtype", "point", "date_time", value.alias("value")
@@ -133,7 +131,7 @@ def daily_series_stream(
             replace_by_key(["ext_site_id", "point", "date_time"]),
         )
 
-    return _start(buckets, sink, checkpoint, "update", available_now)
+    return start_batches(buckets, sink, checkpoint, "update", available_now)
 
 
 EXTENT_BUCKETS = 64
@@ -157,7 +155,7 @@ def point_extents_stream(stream: DataFrame, output_path: str, checkpoint: str, a
             replace_by_key(["point"]),
         )
 
-    return _start(extents, sink, checkpoint, "update", available_now)
+    return start_batches(extents, sink, checkpoint, "update", available_now)
 
 
 LATEST_COLUMNS = ["point", "last_dt", "last_value"]
@@ -178,7 +176,7 @@ def latest_readings_stream(stream: DataFrame, output_path: str, checkpoint: str,
             replace_by_key(["point"]),
         )
 
-    return _start(latest, sink, checkpoint, "update", available_now)
+    return start_batches(latest, sink, checkpoint, "update", available_now)
 
 
 def daily_values_stream(stream: DataFrame, output_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -187,4 +185,4 @@ def daily_values_stream(stream: DataFrame, output_path: str, checkpoint: str, av
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_daily_values(batch, output_path)
 
-    return _start(stream, sink, checkpoint, "append", available_now)
+    return start_batches(stream, sink, checkpoint, "append", available_now)

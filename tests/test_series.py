@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,6 +203,9 @@ def test_an_empty_series_can_be_stored(spark, edge):
         ([0.5, 4e-7, 0.0000996], 0.5, 0.167),
         ([float("inf"), 2.0], 2.0, 2.0),
         ([float("inf")], None, None),
+        ([1e15, 2.0], 1e15 + 2, 5e14 + 1),
+        ([1e17], 1e17, 1e17),
+        ([-1e300, 1e10, 0.5], -1e300, -1e300 / 3),
     ],
 )
 def test_sums_and_means_are_exact_for_any_reading(spark, values, total, mean):
@@ -211,6 +215,19 @@ def test_sums_and_means_are_exact_for_any_reading(spark, values, total, mean):
     assert got == {"rainfall": total, "flow": mean}
 
 
+def test_totals_beyond_64_bits_are_exact(spark, edge):
+    many = spark.range(6_000_000).select(
+        F.explode(F.expr("array(100L, 110L)")).alias("point"),
+        F.lit(ts("2024-03-01 00:00:00")).alias("dt"),
+        F.lit(-999_999.0).alias("sample_value"),
+    )
+    extra = many.limit(1).withColumns({"point": F.lit(110).cast("bigint"), "sample_value": F.lit(0.00000025)})
+    table = replace(edge, samples=many.union(extra))
+    got = {r.mtype: r.value for r in se.resample(table, "D").collect()}
+    assert got == {"rainfall": -5_999_994_000_000.0, "flow": -999_999.0}
+    assert [r.total for r in se.rainfall_totals(table).collect()] == [-5_999_994_000_000.0]
+
+
 def test_wide_series_keep_values_of_series_without_a_type(spark):
     at = ts("2024-03-01 00:00:00")
     labels = spark.createDataFrame(
