@@ -3,10 +3,10 @@
 Equal vectors are first merged into one with a weight.  Each remaining vector
 visits its home, the cell of its nearest centre, and all cells whose borders
 with it are so near that a link may cross them.  Of any two linked vectors at
-least one then visits the other's home.  Cells are compared by matrix products
-of blocks: a large cell is dealt out as pairs of blocks, so no task ever holds a
-whole cell and no pair is written out.  What leaves a task is a
-count for each vector and links that join the same groups as all its pairs.
+least one then visits the other's home, so visitors are compared with those at home only.
+Cells are compared by matrix products of blocks: a large cell is dealt out as pairs of
+blocks, so no task ever holds a whole cell and no pair is written out.  What leaves a
+task is a count for each vector and links that join the same groups as all its pairs.
 """
 
 from __future__ import annotations
@@ -47,14 +47,16 @@ def fit_centres(rows: np.ndarray, cells: int) -> np.ndarray:
     centres = rows[np.random.default_rng(0).choice(len(rows), min(cells, len(rows)), replace=False)]
     for _ in range(ROUNDS):
         sums = np.zeros_like(centres)
-        np.add.at(sums, (rows @ centres.T).argmax(axis=1), rows)
+        for first in range(0, len(rows), BLOCK):
+            some = rows[first : first + BLOCK]
+            np.add.at(sums, (some @ centres.T).argmax(axis=1), some)
         length = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(length > 0, sums / np.where(length > 0, length, 1), centres)
     return centres
 
 
 def visited_cells(rows: np.ndarray, centres: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
-    """For each unit vector the cells in which it meets all that it may link with.
+    """For each unit vector the cells in which it meets all that it may link with, its home first.
 
     Let u and v be linked and at home in cells a and b.  Then u.(a - b) and
     v.(b - a) are not negative, and their sum (u - v).(a - b) is at most
@@ -65,7 +67,9 @@ def visited_cells(rows: np.ndarray, centres: np.ndarray, min_cosine: float) -> I
         cosines = rows[first : first + BLOCK] @ centres.T
         home = cosines.argmax(axis=1)
         apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-        yield from map(np.flatnonzero, cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + ROUNDING)
+        near = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + ROUNDING
+        near[np.arange(len(home)), home] = False
+        yield from (np.append(own, np.flatnonzero(others)) for own, others in zip(home, near))
 
 
 def _centres(nodes: DataFrame) -> dict[int, np.ndarray]:
@@ -81,10 +85,19 @@ def _centres(nodes: DataFrame) -> dict[int, np.ndarray]:
     return found
 
 
+def _meet_before(visitors: pd.Series, hosts: pd.Series, cell: int) -> np.ndarray:
+    """Whether each visitor (row) comes to the home of each host (column), if that is a cell before ``cell``."""
+    comes = np.zeros((len(visitors), cell + 1), bool)
+    for row, cells in enumerate(visitors):
+        comes[row, cells[cells < cell]] = True
+    return comes[:, np.minimum([cells[0] for cells in hosts], cell)]
+
+
 def compare_blocks(left: pd.DataFrame, right: pd.DataFrame, cell: int, same: bool, min_cosine: float) -> pd.DataFrame:
     """For each vector its ``n`` links between two blocks (by weight) and the smallest ``root`` they lead to.
 
-    Two vectors may meet in several cells; they count in the first of these.
+    At least one vector of a pair is at home in the ``cell``.  If they also meet in the other's
+    home, they count in the smaller of both cells.
     """
     close = np.stack(left["unit"]) @ np.stack(right["unit"]).T >= min_cosine
     if same:
@@ -92,11 +105,7 @@ def compare_blocks(left: pd.DataFrame, right: pd.DataFrame, cell: int, same: boo
     i, j = close.any(axis=1), close.any(axis=0)
     left, right, close = left[i], right[j], close[np.ix_(i, j)]
     if cell and close.size:
-        before = np.zeros((2, max(close.shape), cell), np.float32)
-        for side, rows in enumerate((left, right)):
-            for k, cells in enumerate(rows["cells"]):
-                before[side, k, [c for c in cells if c < cell]] = 1
-        close &= before[0, : len(left)] @ before[1, : len(right)].T == 0
+        close &= ~_meet_before(left["cells"], right["cells"], cell) & ~_meet_before(right["cells"], left["cells"], cell).T
     a, b = left["node"].to_numpy(), right["node"].to_numpy()
     root_a, root_b, far = a, b, np.iinfo(np.int64).max
     while close.size:
@@ -128,32 +137,38 @@ def near_duplicates(
     )
     shared = df.sparkSession.sparkContext.broadcast(_centres(nodes))
 
-    @F.arrow_udf("array<int>")
-    def visited(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<cells: array<int>, unit: array<double>>")
+    def placed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             sizes = vectors.value_lengths().to_numpy()
-            out: list = [None] * len(vectors)
+            cells: list = [None] * len(vectors)
+            units: list = [None] * len(vectors)
             for size in np.unique(sizes):
                 at = np.flatnonzero(sizes == size)
                 rows = _unit_rows(vectors.take(pa.array(at)), size)
-                for i, cells in zip(at, visited_cells(rows, shared.value[size], min_cosine)):
-                    out[i] = cells
-            yield pa.array(out, pa.list_(pa.int32()))
-
-    placed = checkpointed(nodes.withColumn("cells", visited("vector")).withColumn("cell", F.explode("cells")))
-    group = ["label", F.size("vector").alias("size"), "cell"]
-    blocks = checkpointed(placed.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("blocks > 0"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+                for i, row, found in zip(at, rows, visited_cells(rows, shared.value[size], min_cosine)):
+                    cells[i], units[i] = found, row
+            columns = [pa.array(cells, pa.list_(pa.int32())), pa.array(units, pa.list_(pa.float64()))]
+            yield pa.StructArray.from_arrays(columns, ["cells", "unit"])
+
+    visits = nodes.select("label", "node", "weight", placed("vector").alias("at")).select(
+        "label", "node", "weight", "at.cells", "at.unit", F.size("at.unit").alias("size"), F.posexplode("at.cells").alias("place", "cell")
+    )
+    visits = checkpointed(visits.withColumn("at_home", F.col("place") == 0).drop("place"))
+    group = ["label", "size", "cell"]
+    blocks = [F.ceil(F.count_if(who) / BLOCK).cast("int") for who in (F.col("at_home"), ~F.col("at_home"))]
+    blocks = checkpointed(visits.groupBy(*group).agg(blocks[0].alias("homes"), blocks[1].alias("guests")).filter("homes > 0"))
+    # Blocks of those at home come first.  They meet all blocks, and visitors meet them.
+    mixed = F.xxhash64("node")
+    own = F.when(F.col("at_home"), F.pmod(mixed, "homes")).otherwise(F.col("homes") + F.pmod(mixed, F.greatest("guests", F.lit(1)))).cast("int")
+    last = F.when(F.col("at_home"), F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1
     dealt = (
-        placed.withColumn("size", F.size("vector")).join(blocks, ["label", "size", "cell"]).withColumn("own", own)
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("label", "size", "cell", F.least("own", "met").alias("a"), F.greatest("own", "met").alias("b"), "own", "node", "weight", "cells", "vector")
+        visits.join(blocks, group).withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), last)))
+        .select(*group, F.least("own", "met").alias("a"), F.greatest("own", "met").alias("b"), "own", "node", "weight", "cells", "unit")
     )
 
     def compared(group: tuple, some: pd.DataFrame) -> pd.DataFrame:
-        _, size, cell, a, b = group
-        rows = np.stack(some.pop("vector"))
-        some["unit"] = list(_unit_rows(pa.array(rows.tolist(), pa.list_(pa.float64())), size))
+        _, _, cell, a, b = group
         left, right = some[some.own == a], some[some.own == b]
         if not len(left) or not len(right):
             return pd.DataFrame({"node": [], "n": [], "root": []})

@@ -46,6 +46,10 @@ NOT_ARTICLE = frozenset(
     "notification pager pagination popup promo promotion recommended related replies share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# These of them also occur in the names of article parts (as in "market-share").
+HINTS = frozenset("menu share sharing social".split())
+# A part of an article named so, among other words, is kept if it has so much text and few links.
+PROSE_CHARS = 60
 # Both belong to an article when they are inside it.
 PAGE_HEADER = "header"
 ARTICLES = frozenset(("article", "main"))
@@ -54,6 +58,9 @@ WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SIBLING_SHARE = 0.2
 # A wrapper named after other things is kept if this share of the page's text, without links, is its own.
 MOST_TEXT = 0.8
+# A short text before the best container is a lead if it has so many words and ends a sentence.
+LEAD_WORDS = 6
+SENTENCE_ENDS = ".!?…。！？"
 # Above this share of text in links, a sibling is a list of links.
 MOST_LINKS = 0.5
 
@@ -61,11 +68,12 @@ MOST_LINKS = 0.5
 class Node:
     """An element; ``parts`` holds its texts and elements in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "named", "size", "linked", "score")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "hinted", "size", "linked", "score")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.named = False  # dropped only for a word in its class, id or role
+        self.hinted = False  # and that word, inside an article, is one of HINTS among others
         self.parts: list[str | Node] = []
         self.size = self.linked = 0
         self.score = 0.0
@@ -119,6 +127,7 @@ class TreeBuilder(HTMLParser):
         named = dict(attrs)
         names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
         words = {w.lower() for w in WORDS.findall(names)}
+        self.hint = in_article and words & NOT_ARTICLE <= HINTS and not words <= NOT_ARTICLE
         return not words.isdisjoint(NOT_ARTICLE) or PAGE_HEADER in words and not in_article
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -134,6 +143,7 @@ class TreeBuilder(HTMLParser):
         node = Node(tag, self.open, self._is_dropped(tag, attrs))
         if not node.dropped and tag not in ARTICLES and tag != "body":
             node.dropped = node.named = self._is_named(attrs)
+            node.hinted = node.named and self.hint
         self.open.parts.append(node)
         self.nodes.append(node)
         self.counts[tag] += 1
@@ -146,6 +156,10 @@ class TreeBuilder(HTMLParser):
                 node = node.parent
             self._close(node)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """What begins with ``<![`` is a comment up to the next ``>``, as in browsers."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         self.open.parts.append(data)
 
@@ -159,6 +173,27 @@ def _keep_wrapped_articles(nodes: list[Node]) -> None:
                     node.dropped = False
 
 
+def _text_of(node: Node, linked: bool = False) -> Iterator[tuple[str, bool]]:
+    """The texts in an element that are not dropped further in, and whether each is part of a link."""
+    stack = [(part, linked) for part in reversed(node.parts)]
+    while stack:
+        part, linked = stack.pop()
+        if isinstance(part, str):
+            yield part, linked
+        elif not part.dropped:
+            stack += [(p, linked or part.tag == "a") for p in reversed(part.parts)]
+
+
+def _keep_hinted_prose(nodes: list[Node]) -> None:
+    """Parts of an article whose name merely hints at other things are kept if they read like text."""
+    for node in reversed(nodes):
+        if node.hinted:
+            sizes = [(len(text.strip()), linked) for text, linked in _text_of(node)]
+            size, links = sum(n for n, _ in sizes), sum(n for n, linked in sizes if linked)
+            if size >= PROSE_CHARS and links < MOST_LINKS * size / 2:
+                node.dropped = node.named = False
+
+
 def _keep_named_wrappers(nodes: list[Node]) -> None:
     """A wrapper that merely mentions a sidebar or the like is kept if it holds the article.
 
@@ -223,11 +258,17 @@ def _chosen(nodes: list[Node]) -> list[Node]:
     if best.parent is None or best.tag == "body":
         return [best]
     least = SIBLING_SHARE * best.score
+    before = best.parent.parts[: best.parent.parts.index(best)]
+
+    def is_lead(node: Node) -> bool:
+        """Whole sentences before the best container, such as an article's summary."""
+        text = "".join(t for t, _ in _text_of(node)).strip()
+        return node in before and node.linked == 0 and len(text.split()) >= LEAD_WORDS and text[-1] in SENTENCE_ENDS
 
     def belongs(node: str | Node) -> bool:
         if isinstance(node, str) or node.dropped:
             return False
-        good = node.tag in HEADINGS or node.tag == "p" or node.score * (1 - node.link_density) >= least
+        good = node.tag in HEADINGS or node.tag == "p" or node.score * (1 - node.link_density) >= least or is_lead(node)
         return node is best or good and node.link_density < MOST_LINKS
 
     return [n for n in best.parent.parts if belongs(n)]
@@ -260,6 +301,7 @@ def main_text(html: str | None) -> str:
     builder.feed(html or "")
     builder.close()
     _keep_wrapped_articles(builder.nodes)
+    _keep_hinted_prose(builder.nodes)
     _keep_named_wrappers(builder.nodes)
     for node in builder.nodes:  # what lies in a dropped element is dropped
         if node.parent is not None and node.parent.dropped:

@@ -14,17 +14,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ORDER = 4
-# Training takes about so many texts of each language, and of each text up to this length.
-# This bounds the statistics, which the driver gathers and every worker gets.
+# Training takes about so many texts of each language.  This bounds the statistics,
+# which the driver gathers and every worker gets.
 SAMPLE_TEXTS = 400
-SAMPLE_CHARS = 20_000
 UNDETERMINED = "und"
-# Costs worked on at once (bytes times languages), which bounds the memory of a task.
-BLOCK_COSTS = 4_000_000
+# Costs worked on at once (bytes times languages) and characters read at once, which bound the memory of a task.
+BLOCK_COSTS = 500_000
+BLOCK_CHARS = 500_000
 
 
 def _contexts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,6 +45,19 @@ def _grams(data: np.ndarray, first: int, last: int, length: int) -> np.ndarray:
     return key
 
 
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Texts a few at a time, with the place of the first; nulls become empty."""
+    first, some, size = 0, [], 0
+    for text in texts:
+        some.append(text.as_py() or "")
+        size += len(some[-1])
+        if size > BLOCK_CHARS:
+            yield first, some
+            first, some, size = first + len(some), [], 0
+    if some:
+        yield first, some
+
+
 class LanguageModel:
     """Frozen code lengths in bits, for the byte strings met in training."""
 
@@ -112,9 +126,9 @@ def train(df: DataFrame, text: str = "text", label: str = "lang", sample_texts:
     """Learn one context tree for each non-null value of ``label``.
 
     Counting runs on the executors, over an even sample of about
-    ``sample_texts`` texts of each language (all, if it has fewer).
+    ``sample_texts`` whole texts of each language (all, if it has fewer).
     """
-    known = df.select(F.col(label).cast("string").alias("lang"), F.left(F.col(text), F.lit(SAMPLE_CHARS)).alias("text")).filter(
+    known = df.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text")).filter(
         F.col("lang").isNotNull() & (F.length("text") > 0)
     )
     totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -126,16 +140,22 @@ def train(df: DataFrame, text: str = "text", label: str = "lang", sample_texts:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pandas()
-            for lang, some in rows.groupby("lang")["text"]:
-                data, starts, ends = _contexts(list(some))
-                is_text = np.zeros(len(data) + 1, np.int8)
-                np.add.at(is_text, starts, 1)
-                np.add.at(is_text, ends, -1)
-                for k in range(ORDER + 1):
-                    keys, n = np.unique(_grams(data, ORDER, len(data), k + 1)[np.cumsum(is_text)[ORDER:-1] > 0], return_counts=True)
-                    columns = [pa.array([lang] * len(keys)), pa.array(np.full(len(keys), k, np.int32)), pa.array(keys), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "k", "gram", "n"])
+            for lang in batch["lang"].unique():
+                for _, some in _blocks(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                    # A long text is counted in parts.
+                    parts = [t[a : a + BLOCK_CHARS] for t in some for a in range(0, len(t), BLOCK_CHARS)]
+                    for a in range(0, len(parts), 100):
+                        yield from counts_of(lang.as_py(), parts[a : a + 100])
+
+    def counts_of(lang: str, parts: list[str]) -> Iterator[pa.RecordBatch]:
+        data, starts, ends = _contexts(parts)
+        is_text = np.zeros(len(data) + 1, np.int8)
+        np.add.at(is_text, starts, 1)
+        np.add.at(is_text, ends, -1)
+        for k in range(ORDER + 1):
+            keys, n = np.unique(_grams(data, ORDER, len(data), k + 1)[np.cumsum(is_text)[ORDER:-1] > 0], return_counts=True)
+            columns = [pa.array([lang] * len(keys)), pa.array(np.full(len(keys), k, np.int32)), pa.array(keys), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "k", "gram", "n"])
 
     counted = (
         known.filter(chance < wanted[F.col("lang")]).mapInArrow(count, "lang string, k int, gram bigint, n bigint")
@@ -152,36 +172,41 @@ def train(df: DataFrame, text: str = "text", label: str = "lang", sample_texts:
     return LanguageModel(languages, counts, grams)
 
 
-def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``bits_per_byte``, replacing columns of these names.
+def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
+    """``lang_pred``, ``score`` and ``bits_per_byte`` of a text, as one struct.
 
     ``score`` is the probability of the language against the others that the
     model knows, and ``bits_per_byte`` is how well it codes the text.  A null
-    text, or one without a letter, is ``und`` with a score of 0.
+    text, or one without a letter, is ``und`` with a score of 0.  Of languages that
+    code a text equally well, the first by name is taken.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred: string, score: double, bits_per_byte: double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            named = [bool(known.languages) and any(map(str.isalpha, t)) for t in texts]
-            if not any(named):
-                languages, score, rate = [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts)
-            else:
+            languages, score, rate = [UNDETERMINED] * len(batch), [0.0] * len(batch), [None] * len(batch)
+            for first, texts in _blocks(batch) if known.languages else ():
                 bits = known.code_lengths(texts)
-                best = bits.argmin(axis=1)
                 shortest = bits.min(axis=1)
                 chance = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
-                languages = [known.languages[i] if ok else UNDETERMINED for i, ok in zip(best, named)]
-                score = np.where(named, chance, 0.0)
-                rate = [x / len(t.lower().encode()) if ok else None for x, t, ok in zip(shortest, texts, named)]
+                for i, text in enumerate(texts):
+                    if any(map(str.isalpha, text)):
+                        languages[first + i] = known.languages[bits[i].argmin()]
+                        score[first + i] = float(chance[i])
+                        rate[first + i] = float(shortest[i]) / len(text.lower().encode())
             yield pa.StructArray.from_arrays(
                 [pa.array(languages, pa.string()), pa.array(score, pa.float64()), pa.array(rate, pa.float64())],
                 ["lang_pred", "score", "bits_per_byte"],
             )
 
+    return predicted(text)
+
+
+def predict(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Add the fields of ``language_of`` to each row, replacing columns of these names."""
     names = ("lang_pred", "score", "bits_per_byte")
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in names]
-    return df.select(*kept, predicted(F.col(text)).alias("_predicted")).select(*kept, *(f"_predicted.{n}" for n in names))
+    found = language_of(F.col(text), model, df.sparkSession)
+    return df.select(*kept, found.alias("_predicted")).select(*kept, *(F.col("_predicted")[n].alias(n) for n in names))

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetry_spark.llm.columns import free_name
 from telemetry_spark.sources.files import numbered_rows, run_folder, session_conf
 
 LENGTH = 100
@@ -41,6 +42,8 @@ BLOCK_BYTES = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+# Columns that ``remove_repeated`` adds.
+OUTPUTS = ("n_bytes", "n_removed", "n_spans", "kept")
 NAMED_COLUMNS = ["key", "row", "name", "content", "first", "last", "again"]
 # Shuffle files of a finished step are not needed by the next one.
 TIDY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -237,6 +240,7 @@ def remove_repeated(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Strings are judged on the input, not on what is left, and never reach across
     documents.  Null, empty and short texts lose nothing.  ``key`` is a whole number.
     Of rows that share one, or have none, any may count as the earlier.  Columns named like the outputs are replaced.
+    Rows are told apart by their keys; only if these repeat or are missing, all rows are stored once with numbers.
     """
 
     @F.arrow_udf("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
@@ -249,8 +253,12 @@ def remove_repeated(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
         columns = list(zip(*out)) or [[]] * 4
         return pa.StructArray.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    names = ("n_bytes", "n_removed", "n_spans", "kept")
-    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in names]
-    rows = numbered_rows(df.select(*kept))
-    joined = rows.join(repeated_spans(rows, key, text, "_row").withColumnRenamed("spans", "_spans"), "_row", "left")
-    return joined.select(*kept, cut(F.col(text), F.col("_spans")).alias("_cut")).select(*kept, *(f"_cut.{n}" for n in names))
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in OUTPUTS]
+    row, spans, found = (free_name(df, name) for name in ("row", "spans", "cut"))
+    rows = df.select(*kept)
+    if rows.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1)).isEmpty():
+        rows = rows.withColumn(row, F.col(key).cast("bigint"))
+    else:
+        rows = numbered_rows(rows, row)
+    joined = rows.join(repeated_spans(rows, key, text, row).withColumnRenamed("spans", spans), row, "left")
+    return joined.select(*kept, cut(F.col(text), F.col(spans)).alias(found)).select(*kept, *(F.col(found)[n].alias(n) for n in OUTPUTS))

@@ -40,3 +40,17 @@ def test_one_of_repeated_rows_is_kept(spark):
 def test_documents_without_language_labels_are_kept(spark):
     docs = spark.createDataFrame([(1, "Some text", None), (2, "12 34", None), (3, None, None), (4, "日本語", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_every_stage_keeps_other_columns(spark):
+    """Extra columns whose names the operators use themselves come through unchanged."""
+    names = ["_row", "row", "_text", "score", "kept", "_kept", "n_bytes", "spans", "lang_pred", "fingerprint", "key", "component_id"]
+    texts = ["Some words about a river and its gauge, once and for all time to come.", "Andere Worte über einen Fluss und seinen Pegel, ein für alle Mal gesagt."]
+    rows = [(i, t, "xx", len(t), *(f"{n} {i}" for n in names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "n_chars", *names])
+    folder = run_folder(spark, "columns_test")
+    spark.createDataFrame([(1, "an item that stands in none of the documents at all")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, folder)
+        assert got.columns == docs.columns
+        assert sorted(map(tuple, got.collect())) == rows

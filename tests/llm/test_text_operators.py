@@ -49,6 +49,30 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+PROSE = "The share of rain that reaches the river, as measured at the gauge, grew in wet years."
+
+
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        ("<![foo[x]]><p>b is kept</p>", "b is kept"),
+        (f"<article><p>{PROSE}</p><div class='market-share'><p>{PROSE}</p></div><div class='share'>Share this</div></article>", f"{PROSE}\n\n{PROSE}"),
+        (f"<body><div>A short lead says what follows here.</div><div><p>{PROSE}</p><p>{PROSE}</p></div></body>", f"A short lead says what follows here.\n\n{PROSE}\n\n{PROSE}"),
+        (f"<main><section><h2>One</h2><p>{PROSE}</p></section><section><h2>Two</h2><p>{PROSE}</p></section></main>", f"One\n\n{PROSE}\n\nTwo\n\n{PROSE}"),
+        (f"<table><tr><td><a href=x>Home</a></td><td><p>{PROSE}</p></td></tr></table>", PROSE),
+    ],
+)
+def test_article_text_of_other_layouts(html, text):
+    assert html_text.main_text(html) == text
+
+
+def test_random_markup_never_fails():
+    rng = random.Random(3)
+    parts = ["<", ">", "</", "<!", "<![", "]]>", "<!--", "-->", "<?", "&#", "&amp", ";", "p", "div", "article", "a href='", "'", '"', "=", " ", "\n", "text.", "<p>", "</p>", "<script>", "</div>", "<!doctype", "[x", "\x00"]
+    for _ in range(4000):
+        assert isinstance(html_text.main_text("".join(rng.choices(parts, k=rng.randrange(30)))), str)
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a", "old"), (2, None, "old")], "page_id long, html string, text string")
     assert [tuple(r) for r in html_text.extract_text(pages).orderBy("page_id").collect()] == [(1, "<p>a", "a"), (2, None, "")]
