@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_spark.llm import byte_bpe, decontamination, jobs, language_id, repeated_passages, simhash
+from telemetry_spark.llm.columns import free_name, set_aside
 from telemetry_spark.sources.files import numbered_rows, run_folder
 
 # A text that no known language codes better than this is not language.
@@ -26,18 +27,19 @@ def keep_language(spark: SparkSession, docs: DataFrame, tables_folder: str) -> D
     model = language_id.train(docs)
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict(docs.withColumn("_text", F.col("text")), model, "_text")
-    is_text = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)
-    return found.filter(is_text).select(docs.columns)
+    found = language_id.language_of(F.col("text"), model, spark)
+    return docs.filter((found["lang_pred"] != language_id.UNDETERMINED) & (found["bits_per_byte"] <= MAX_BITS_PER_BYTE))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates: one row, also if rows repeat or have no ``doc_id``."""
-    rows = numbered_rows(docs)
-    groups = simhash.near_duplicates(rows, key="_row").select("_row", "component_id")
-    place = F.struct(F.isnull("doc_id"), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    row = free_name(docs, "row")
+    rows = numbered_rows(docs, row)
+    groups = simhash.near_duplicates(rows, key=row).select(F.col(row).alias("row"), "component_id")
+    named = rows.select(F.col(row).alias("row"), "doc_id")
+    place = F.struct(F.isnull("doc_id"), "doc_id", "row")
+    first = groups.join(named, "row").groupBy("component_id").agg(F.min(place)["row"].alias(row))
+    return rows.join(first, row, "left_semi").drop(row)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
@@ -45,20 +47,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_folder: s
 
     A character that is cut in half goes as a whole.
     """
-    cut = repeated_passages.remove_repeated(docs).filter("n_removed = 0 or n_removed < n_bytes")
+    aside, names = set_aside(docs, repeated_passages.OUTPUTS)
+    cut = repeated_passages.remove_repeated(aside).filter("n_removed = 0 or n_removed < n_bytes")
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
     changed = cut.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+    return changed.select(*(F.col(f"`{new}`").alias(old) for old, new in names.items()))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    rows = numbered_rows(docs)
-    leaks = decontamination.find_leaks(rows, jobs.read(spark, tables_folder, "benchmark"), key="_row")
-    return rows.join(leaks.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
+    row = free_name(docs, "row")
+    rows = numbered_rows(docs, row)
+    leaks = decontamination.find_leaks(rows, jobs.read(spark, tables_folder, "benchmark"), key=row)
+    return rows.join(leaks.select(row).distinct(), row, "left_anti").drop(row)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
