@@ -27,7 +27,6 @@ from telemetry_spark.llm import (
 )
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-TOKENIZER_FILE = "byte_bpe_50k.json"
 # Of so many equal parts of the labelled documents, one is held out of training.
 FOLDS = 5
 # Documents with at least this score are predicted to be of good quality.
@@ -131,8 +130,7 @@ def source_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where the tokens of every document lie in the training sequences, with a checksum of each piece."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packing.pack(read(spark, folder, "documents"), tokenizer).select(
+    return packing.pack(read(spark, folder, "documents"), ranks_file()).select(
         "doc_id",
         "start",
         F.call_function("div", F.octet_length("ids"), F.lit(4)).alias("length"),

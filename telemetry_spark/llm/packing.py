@@ -9,16 +9,16 @@ last remainder, which is cut into powers of two, so that nothing is padded.
 
 from __future__ import annotations
 
-import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from telemetry_spark.llm.byte_bpe import load_ranks
 from telemetry_spark.sources.files import run_folder
 
 SEQUENCE_TOKENS = 2048
@@ -35,8 +35,11 @@ BLOCK_IDS = 1_000_000
 # Encoded texts of so many bytes are passed on together.
 BATCH_BYTES = 8_000_000
 
+# Each match of this pattern is encoded by itself.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # A single blank between other characters always begins a token.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+_CUT = re.compile(r" (?<=\S )(?=\S)")
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -89,27 +92,26 @@ def _blocks(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_documents(df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def load_encoding(ranks_file: str) -> tiktoken.Encoding:
+    """The byte-level encoding of a rank file, which has a token in base64 and its id in each line."""
+    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=load_ranks(ranks_file), special_tokens={})
+
+
+def encode_documents(df: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", kind: str = "<u4") -> DataFrame:
     """``key``, ``start``, ``ids``, ``doc_tokens`` and ``place``: the tokens of each document and its place on the curve.
 
-    ``ids`` are little-endian 32-bit numbers, with ``END_ID`` last.  A very long document has a
+    ``ids`` are numbers of the numpy ``kind``, with ``END_ID`` last.  A very long document has a
     row for each ``BLOCK_IDS`` of them, and ``start`` counts those before.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
+        encoding = load_encoding(ranks_file)
         projection = np.random.default_rng(SEED).normal(size=(BUCKETS, DIMENSIONS))
         for batch in batches:
             rows, size = [], 0
             for name, value in zip(*batch.columns):
-                parts = [
-                    np.array(found.ids, "<u4")
-                    for block in _blocks(value.as_py() or "")
-                    for found in tokenizer.encode_batch_fast([block], add_special_tokens=False)
-                ]
-                ids = np.concatenate([*parts, np.array([END_ID], "<u4")])
+                parts = [np.array(encoding.encode_ordinary(block), kind) for block in _blocks(value.as_py() or "")]
+                ids = np.concatenate([*parts, np.array([END_ID], kind)])
                 point = coordinates(np.bincount(ids % BUCKETS, minlength=BUCKETS), projection)
                 for start in range(0, len(ids), BLOCK_IDS):
                     rows.append((name, start, ids[start : start + BLOCK_IDS].tobytes(), len(ids), point))
@@ -125,23 +127,32 @@ def encode_documents(df: DataFrame, tokenizer_file: str, key: str = "doc_id", te
         columns = [pa.array([n.as_py() for n in names], key_type), start, pa.array(ids, "binary"), total, hilbert_keys(np.array(points))]
         return pa.record_batch([pa.array(c) for c in columns], ["key", "start", "ids", "doc_tokens", "place"])
 
-    kind = df.schema[key].dataType.simpleString()
-    schema = f"key {kind}, start bigint, ids binary, doc_tokens bigint, place bigint"
+    kind_of_key = df.schema[key].dataType.simpleString()
+    schema = f"key {kind_of_key}, start bigint, ids binary, doc_tokens bigint, place bigint"
     return df.select(key, text).mapInArrow(encode, schema).withColumnRenamed("key", key)
 
 
-def _add_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each row the number of ids before it in its partition."""
-    before = 0
-    for batch in batches:
-        lengths = np.array([len(ids) // 4 for ids in batch["ids"].to_numpy(zero_copy_only=False)], np.int64)
-        ends = before + np.cumsum(lengths)
-        yield batch.append_column("before", pa.array(ends - lengths))
-        before = int(ends[-1]) if len(ends) else before
+def _laid_out(kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn ``ids`` into 32-bit numbers and add the number of those before them in the partition."""
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                some = batch.slice(first, 256)
+                ids = [np.frombuffer(row.as_buffer(), kind).astype("<u4") for row in some["ids"]]
+                ends = before + np.cumsum([len(row) for row in ids])
+                starts = np.append(before, ends[:-1])
+                at = some.schema.get_field_index("ids")
+                wide = some.set_column(at, "ids", pa.array([row.tobytes() for row in ids], "binary"))
+                yield wide.append_column("before", pa.array(starts, "int64"))
+                before = int(ends[-1])
+
+    return lay_out
 
 
 def pack(
-    df: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", sequence_tokens: int = SEQUENCE_TOKENS
+    df: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text", sequence_tokens: int = SEQUENCE_TOKENS
 ) -> DataFrame:
     """``key``, ``start``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``: the pieces of all documents.
 
@@ -156,13 +167,15 @@ def pack(
         rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    encoded = encode_documents(df, tokenizer_file, key, text).withColumnRenamed(key, "key")
+    # Half as much is sorted if ids fit 16 bits.
+    kind = "<u2" if load_encoding(ranks_file).n_vocab <= 1 << 16 else "<u4"
+    encoded = encode_documents(df, ranks_file, key, text, kind).withColumnRenamed(key, "key")
     encoded = stored(encoded.withColumn("number", F.monotonically_increasing_id()), "encoded")
     # Copies have one place on the curve; the other columns part them.
     order = ["place", "key", "number"]
     along = encoded.repartitionByRange(*order).sortWithinPartitions(*order).drop("place", "number")
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in along.schema)
-    along = along.mapInArrow(_add_lengths, f"{fields}, before bigint").withColumn("part", F.spark_partition_id())
+    along = along.mapInArrow(_laid_out(kind), f"{fields}, before bigint").withColumn("part", F.spark_partition_id())
     along = stored(along, "sorted").withColumn("n", F.call_function("div", F.octet_length("ids"), F.lit(4)))
 
     # One row for each partition of the sorted table.
