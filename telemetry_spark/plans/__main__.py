@@ -13,14 +13,24 @@ from __future__ import annotations
 
 import sys
 
-from telemetry_spark.plans import catalog_jobs, ingest_jobs, registry_jobs, series_jobs, weather_jobs
+from telemetry_spark.plans import (
+    catalog_jobs,
+    estimate_jobs,
+    hydrology_jobs,
+    ingest_jobs,
+    regime_jobs,
+    registry_jobs,
+    series_jobs,
+    weather_jobs,
+)
 from telemetry_spark.session import build_session
 
 
 def available_jobs() -> dict:
     """Job name to function, for every public job of the plan modules."""
     jobs = {}
-    for module in (catalog_jobs, series_jobs, registry_jobs, weather_jobs, ingest_jobs):
+    modules = (catalog_jobs, series_jobs, registry_jobs, weather_jobs, ingest_jobs, hydrology_jobs, estimate_jobs, regime_jobs)
+    for module in modules:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", None) == module.__name__ and not name.startswith("_"):
