@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import random
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from telemetry_spark.operators import extremes, regime
 from telemetry_spark.operators.hydrology import series_of_type
