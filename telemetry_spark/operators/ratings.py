@@ -30,7 +30,7 @@ def level_series(telemetry: Telemetry) -> DataFrame:
     return checkpointed(found.select("ext_site_id", "mtype", "site", "point").distinct())
 
 
-def _level_readings(telemetry: Telemetry, series: DataFrame) -> DataFrame:
+def level_readings(telemetry: Telemetry, series: DataFrame) -> DataFrame:
     """(point, dt, level) of the usable readings of some series, repeated ones included."""
     usable = (F.abs("sample_value") < float("inf")) & (F.col("sample_value") != MISSING)
     return of_points(telemetry.samples.filter(usable), series).select("point", "dt", F.col("sample_value").alias("level"))
@@ -47,7 +47,7 @@ def matched_gaugings(telemetry: Telemetry, series: DataFrame, gaugings: DataFram
     near = F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")
     wanted = measured.join(series.select("site", "point").distinct(), "site").select("point", at.alias("measured"), "total", "n", near)
     small = bounded_broadcast(wanted)
-    readings = _level_readings(telemetry, series).withColumns({"at": at, "slot": slot})
+    readings = level_readings(telemetry, series).withColumns({"at": at, "slot": slot})
     pairs = readings.join(wanted if small is None else small, ["point", "slot"])
     apart = F.abs(F.col("at") - F.col("measured"))
     nearest = F.min(F.struct(apart, F.col("at"), -F.col("level"))).alias("nearest")
@@ -119,7 +119,7 @@ def rated_daily_flow(telemetry: Telemetry, gaugings: DataFrame) -> DataFrame:
     parts = parts.select(F.col("point").alias("curve"), "low", "low_flow", "high", "high_flow", bins.alias("part"))
 
     rated = series.join(ranges, "point", "left_semi")
-    readings = _level_readings(telemetry, rated).groupBy("point", "dt").agg(F.max("level").alias("level"))
+    readings = level_readings(telemetry, rated).groupBy("point", "dt").agg(F.max("level").alias("level"))
     levels = readings.groupBy("point", F.to_date("dt").alias("day"), "level").agg(F.count("*").alias("n")).join(ranges, "point")
     inside = F.col("level").between(F.col("least_level"), F.col("most_level"))
     levels = levels.withColumn("bin", F.when(inside, bin_of(F.col("level"))))
