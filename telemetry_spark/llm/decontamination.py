@@ -7,14 +7,15 @@ replacements give rows that agree in most places, so edit distance becomes
 Hamming distance.  Hashes of a few sampled places then find rows that nearly
 agree.  Rows of items start at every word, with lengths up to that of the item.
 Short rows of documents also start at every word and longer ones at every few
-words, so that any copy meets several of them.  What meets is checked by its exact edit distance.
+words, so that any copy meets several of them.  Changed letters spoil many words, so further walks see only the first
+and last letter of each.  What meets is checked by its exact edit distance.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator
-from itertools import islice
+from collections.abc import Collection, Iterable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -43,7 +44,12 @@ REPEATS = {n: math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT**SAMPLED)
 FUNCTIONS = 2
 # Rows that met by their samples must agree in this share of all places, and the document must have this
 # share of the item's words there, before the edit distance is computed.
-LEAST_AGREEMENT = 0.6
+LEAST_AGREEMENT, LEAST_SHARED = 0.6, 0.6
+# Changed letters spoil many words.  Further walks therefore see only the first and the last letter of each word.  They
+# have so many steps, need so many words of an item, start at every so many words of a document and are repeated so often.
+LETTER_STEPS, LETTER_ROOM, LETTER_STRIDE, LETTER_REPEATS = 9, 5, 2, 12
+# So many of an item's words must then have those letters, at most so many words away from their place.
+LETTER_AGREEMENT, LETTER_SHIFT = 0.5, 1
 # Items searched for in one pass over the documents, which bounds what is sent to each worker.
 ITEMS_AT_ONCE = 5000
 BLOCK_BYTES = 1_000_000
@@ -62,6 +68,12 @@ _random = np.random.default_rng(7)
 STEP_MIX = _random.integers(1, 1 << 63, (FUNCTIONS, max(WALKS)), np.uint64) | np.uint64(1)
 PLACE_MIX = _random.integers(1, 1 << 63, SAMPLED, np.uint64) | np.uint64(1)
 PLACES = {(r, steps): sorted(_random.choice(steps, SAMPLED, replace=False)) for r in range(max(REPEATS.values())) for steps in WALKS}
+# Places side by side often hold one word, which says little by two letters, so each is followed by one that is not sampled.
+_free = LETTER_STEPS - SAMPLED + 1
+LETTER_PLACES = {
+    (r, LETTER_STEPS): [place + k for k, place in enumerate(sorted(_random.choice(_free, SAMPLED, replace=False)))] for r in range(LETTER_REPEATS)
+}
+PLACES_OF = PLACES | LETTER_PLACES
 
 
 class Words(NamedTuple):
@@ -72,6 +84,13 @@ class Words(NamedTuple):
     ends: np.ndarray
     hashes: np.ndarray
 
+    def letters(self) -> np.ndarray:
+        """A hash of the first and the last byte of each word."""
+        values = np.frombuffer(self.data, np.uint8)
+        ends = values[self.starts].astype(np.uint64) << np.uint64(8) | values[self.ends - 1]
+        mixed = ends * np.uint64(BASE)
+        return (mixed ^ mixed >> np.uint64(29)) * np.uint64(BASE)
+
     def text(self, first: int, last: int) -> str:
         """Words ``first`` to ``last``, joined by spaces where anything parts them."""
         starts, ends = self.starts[first:last].tolist(), self.ends[first:last].tolist()
@@ -112,11 +131,11 @@ def row_hashes(words: np.ndarray, starts: np.ndarray, rows: Collection[tuple[int
         wanted = [(r, steps) for r, steps in rows if r % FUNCTIONS == function]
         totals = {which: np.zeros(len(starts), np.uint64) for which in wanted}
         for step, word in enumerate(_walk(words, starts, function, max((steps for _, steps in wanted), default=0))):
-            sampling = [which for which in wanted if step in PLACES[which]]
+            sampling = [which for which in wanted if step in PLACES_OF[which]]
             if sampling:
                 mixed = word ^ word >> np.uint64(31)
             for which in sampling:
-                totals[which] += mixed * PLACE_MIX[PLACES[which].index(step)]
+                totals[which] += mixed * PLACE_MIX[PLACES_OF[which].index(step)]
         for (r, steps), total in totals.items():
             yield r, steps, total
 
@@ -149,6 +168,13 @@ def _runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return sum(hashes[k : len(hashes) - length + k + 1] * POWERS[k + 1] for k in range(length))
 
 
+def _distinct(rows: Iterable[np.ndarray]) -> np.ndarray:
+    """The distinct rows of some tables of two columns; the first column isn't negative."""
+    pairs = np.concatenate([np.zeros((0, 2), np.int64), *rows])
+    keys = np.unique((pairs[:, 0] << 32) + pairs[:, 1] + (1 << 31))
+    return np.column_stack([keys >> 32, (keys & 0xFFFFFFFF) - (1 << 31)])
+
+
 class ItemIndex:
     """Row hashes of some items."""
 
@@ -162,10 +188,11 @@ class ItemIndex:
                 same.append((key, words.text(0, n)))
         texts = [(key, words) for key, words in texts if len(words.starts) >= MIN_WORDS]
         self.items = [(key, words.text(0, len(words.starts)), len(words.starts)) for key, words in texts]
-        self.distinct = [set(words.hashes.tolist()) for _, words in texts]
-        gap = np.zeros(max(WALKS) + 1, np.uint64)
+        self.gap = gap = np.zeros(max(WALKS) + 1, np.uint64)
         self.words = np.concatenate([gap, *(x for _, words in texts for x in (words.hashes, gap))])
-        sizes = np.array([n for *_, n in self.items], np.int64)
+        self.letters = np.concatenate([gap, *(x for _, words in texts for x in (words.letters(), gap))])
+        self.distinct = [set(words.hashes.tolist()) for _, words in texts]
+        self.sizes = sizes = np.array([n for *_, n in self.items], np.int64)
         self.bases = len(gap) + np.cumsum(sizes + len(gap)) - sizes - len(gap)
         item = np.repeat(np.arange(len(sizes)), sizes)
         offset = np.arange(len(item)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -178,23 +205,52 @@ class ItemIndex:
             length[(sizes[item] - offset >= room) & (steps >= least[item])] = steps
         repeats = np.array([REPEATS[min(n // WALKS[min(WALKS)], MEETINGS)] for n in sizes], np.int64)[item]
         rows = [(r, steps) for r, steps in PLACES if ((length == steps) & (repeats > r)).any()]
+        starts, room = self.bases[item] + offset, sizes[item] - offset >= LETTER_ROOM
         self.tables = {}
-        for r, steps, hashes in row_hashes(self.words, self.bases[item] + offset, rows):
-            own = np.flatnonzero((length == steps) & (repeats > r))
+        for r, steps, hashes in chain(row_hashes(self.words, starts, rows), row_hashes(self.letters, starts, LETTER_PLACES)):
+            own = np.flatnonzero(room if steps == LETTER_STEPS else (length == steps) & (repeats > r))
             own = own[np.argsort(hashes[own], kind="stable")]
             bits = len(own).bit_length() + FILTER_BITS
             seen = np.zeros(1 << bits, bool)
             seen[hashes[own] >> np.uint64(64 - bits)] = True
             self.tables[r, steps] = np.uint64(64 - bits), seen, hashes[own], item[own], offset[own]
 
-    def candidates(self, hashes: np.ndarray) -> np.ndarray:
+    def candidates(self, words: Words) -> np.ndarray:
         """Distinct rows of item and the word at which a copy of it would start, in steps of ``STRIDE``."""
-        everywhere, shortest = np.arange(len(hashes)), min(WALKS)
-        short = self._met(hashes, everywhere, [x for x in self.tables if x[1] == shortest])
-        long = self._met(hashes, everywhere[::STRIDE], [x for x in self.tables if x[1] > shortest])
-        return np.unique(np.concatenate([np.zeros((0, 2), np.int64), *short, *long]), axis=0)
-
-    def _met(self, hashes: np.ndarray, starts: np.ndarray, kinds: list[tuple[int, int]]) -> Iterator[np.ndarray]:
+        everywhere, shortest = np.arange(len(words.starts)), min(WALKS)
+        whole = [x for x in self.tables if x in PLACES]
+        short = self._met(words.hashes, self.words, everywhere, [x for x in whole if x[1] == shortest])
+        long = self._met(words.hashes, self.words, everywhere[::STRIDE], [x for x in whole if x[1] > shortest])
+        letters = words.letters()
+        changed = _distinct(self._met(letters, self.letters, everywhere[::LETTER_STRIDE], LETTER_PLACES))
+        found = np.concatenate([self._sharing(words.hashes, _distinct(chain(short, long))), self._alike(letters, changed)])
+        found[:, 1] = found[:, 1] // STRIDE * STRIDE
+        return _distinct([found])
+
+    def _sharing(self, hashes: np.ndarray, met: np.ndarray) -> np.ndarray:
+        """Those candidates that hold enough of the item's words, in any order."""
+        kept = []
+        for number, begin in met.tolist():
+            known, n = self.distinct[number], self.items[number][2]
+            there = hashes[max(begin - n // 2, 0) : max(begin + n + n // 2, 0)]
+            kept.append(len(known.intersection(there.tolist())) >= LEAST_SHARED * len(known))
+        return met[np.array(kept, bool)]
+
+    def _alike(self, letters: np.ndarray, met: np.ndarray) -> np.ndarray:
+        """Those candidates of which enough words have the letters of a word near the same place of the item."""
+        sizes = self.sizes[met[:, 0]]
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        own = self.letters[np.repeat(self.bases[met[:, 0]], sizes) + place]
+        there = np.repeat(met[:, 1], sizes) + place + len(self.gap)
+        padded = np.concatenate([self.gap, letters, self.gap])
+        same = np.zeros(len(own), bool)
+        for shift in range(-LETTER_SHIFT, LETTER_SHIFT + 1):
+            same |= own == padded[np.clip(there + shift, 0, len(padded) - 1)]
+        return met[np.bincount(np.repeat(np.arange(len(met)), sizes), same, len(met)) >= LETTER_AGREEMENT * sizes]
+
+    def _met(
+        self, hashes: np.ndarray, known_hashes: np.ndarray, starts: np.ndarray, kinds: Collection[tuple[int, int]]
+    ) -> Iterator[np.ndarray]:
         """The candidates that some kinds of rows from ``starts`` lead to."""
         words = np.append(hashes, np.zeros(max(WALKS) + 1, np.uint64))
         for r, steps, rows in row_hashes(words, starts, kinds):
@@ -204,9 +260,9 @@ class ItemIndex:
             n = high - low
             entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
             start, item, offset = np.repeat(starts[at], n), item[entry], offset[entry]
-            both = zip(*(_walk(w, s, r % FUNCTIONS, steps) for w, s in ((words, start), (self.words, self.bases[item] + offset))))
+            both = zip(*(_walk(w, s, r % FUNCTIONS, steps) for w, s in ((words, start), (known_hashes, self.bases[item] + offset))))
             near = sum((a == b).astype(np.int64) for a, b in both) >= LEAST_AGREEMENT * steps
-            yield np.column_stack([item, (start - offset) // STRIDE * STRIDE])[near]
+            yield np.column_stack([item, start - offset])[near]
 
     def search(self, texts: list[str], min_similarity: float) -> list[dict[int, float]]:
         """For each text, the items found in it with the similarity of the best copy."""
@@ -223,7 +279,7 @@ class ItemIndex:
                 if first + n <= edges[text + 1]:
                     copy = words.text(first, first + n)
                     found[text].update((key, 1.0) for key, item in known[int(runs[first])] if item == copy)
-        for number, begin in self.candidates(words.hashes).tolist():
+        for number, begin in self.candidates(words).tolist():
             key, item, n = self.items[number]
             slack = STRIDE + math.ceil((1 - min_similarity) * n)
             middle = min(max(begin + n // 2, 0), len(words.starts) - 1)
@@ -231,9 +287,6 @@ class ItemIndex:
                 if found[text].get(key) == 1.0:
                     continue
                 first, last = max(begin - slack, edges[text]), min(begin + n + slack, edges[text + 1])
-                known = self.distinct[number]
-                if len(known.intersection(words.hashes[first:last].tolist())) < LEAST_AGREEMENT * len(known):
-                    continue
                 similarity = 1 - infix_distance(item, words.text(first, last)) / len(item)
                 if similarity >= min_similarity:
                     found[text][key] = max(similarity, found[text].get(key, 0.0))

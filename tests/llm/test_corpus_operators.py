@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
 from telemetry_spark.llm import decontamination, embedding_dedup, repeated_passages, simhash
 from telemetry_spark.llm.components import connected_components
@@ -120,6 +121,23 @@ def test_copies_near_the_limit_are_found_at_any_length():
         assert sum(i in leaks for i, leaks in enumerate(found)) >= 0.98 * len(items), n
 
 
+@pytest.mark.parametrize("n, least", [(11, 0.85), (16, 0.93), (25, 0.97), (60, 0.97)])
+def test_copies_with_changed_letters_are_found(n, least):
+    """About every eighth letter of the copies is replaced, added to or left out at random."""
+    rng = random.Random(n)
+    letters = "abcdefghijklmnopqrst"
+    vocabulary = ["".join(rng.choices(letters, k=rng.randrange(2, 10))) for _ in range(5000)]
+    items, texts = [], []
+    while len(items) < 300:
+        item = " ".join(rng.choices(vocabulary, k=n))
+        copy = "".join(rng.choice([rng.choice(letters), c + rng.choice(letters), ""]) if c != " " and rng.random() < 0.12 else c for c in item)
+        if decontamination.infix_distance(item, " ".join(copy.split())) <= 0.2 * len(item):
+            items.append((len(items), item))
+            texts.append(" ".join([*rng.choices(vocabulary, k=rng.randrange(20, 60)), copy, *rng.choices(vocabulary, k=30)]))
+    found = decontamination.ItemIndex(items).search(texts, 0.8)
+    assert sum(i in leaks for i, leaks in enumerate(found)) >= least * len(items)
+
+
 def test_short_items_and_scripts_without_spaces():
     chinese = "春天的早晨他沿着河边慢慢走向学校看见许多白色的鸟"
     items = [(1, chinese), (2, "Blue whale song"), (3, "水の音"), (4, "สวัสดีครับ"), (5, "..."), (6, "whale")]
