@@ -122,7 +122,7 @@ def _walk(words: np.ndarray, starts: np.ndarray, function: int, steps: int) -> I
     for mix in STEP_MIX[function, :steps]:
         word = words[at]
         yield word
-        at += (word * mix >> np.uint64(63)).astype(np.int64)
+        at += (word * mix >> np.uint64(63)).view(np.int64)
 
 
 def row_hashes(words: np.ndarray, starts: np.ndarray, rows: Collection[tuple[int, int]]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -188,7 +188,7 @@ class ItemIndex:
                 same.append((key, words.text(0, n)))
         texts = [(key, words) for key, words in texts if len(words.starts) >= MIN_WORDS]
         self.items = [(key, words.text(0, len(words.starts)), len(words.starts)) for key, words in texts]
-        self.gap = gap = np.zeros(max(WALKS) + 1, np.uint64)
+        gap = np.zeros(max(WALKS) + 1, np.uint64)
         self.words = np.concatenate([gap, *(x for _, words in texts for x in (words.hashes, gap))])
         self.letters = np.concatenate([gap, *(x for _, words in texts for x in (words.letters(), gap))])
         self.distinct = [set(words.hashes.tolist()) for _, words in texts]
@@ -238,15 +238,21 @@ class ItemIndex:
 
     def _alike(self, letters: np.ndarray, met: np.ndarray) -> np.ndarray:
         """Those candidates of which enough words have the letters of a word near the same place of the item."""
+        if not len(met):
+            return met
         sizes = self.sizes[met[:, 0]]
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        own = self.letters[np.repeat(self.bases[met[:, 0]], sizes) + place]
-        there = np.repeat(met[:, 1], sizes) + place + len(self.gap)
-        padded = np.concatenate([self.gap, letters, self.gap])
-        same = np.zeros(len(own), bool)
-        for shift in range(-LETTER_SHIFT, LETTER_SHIFT + 1):
-            same |= own == padded[np.clip(there + shift, 0, len(padded) - 1)]
-        return met[np.bincount(np.repeat(np.arange(len(met)), sizes), same, len(met)) >= LETTER_AGREEMENT * sizes]
+        firsts = np.cumsum(sizes) - sizes
+        # Copies may seem to begin before the text or to end after it.
+        around = np.zeros(self.sizes.max() + LETTER_SHIFT, np.uint64)
+        padded = np.concatenate([around, letters, around])
+        place = np.arange(sizes.sum())
+        own = self.letters[place + np.repeat(self.bases[met[:, 0]] - firsts, sizes)]
+        place += np.repeat(met[:, 1] - firsts + len(around) - LETTER_SHIFT, sizes)
+        same = own == padded[place]
+        for _ in range(2 * LETTER_SHIFT):
+            place += 1
+            same |= own == padded[place]
+        return met[np.add.reduceat(same, firsts, dtype=np.int64) >= LETTER_AGREEMENT * sizes]
 
     def _met(
         self, hashes: np.ndarray, known_hashes: np.ndarray, starts: np.ndarray, kinds: Collection[tuple[int, int]]
@@ -261,7 +267,7 @@ class ItemIndex:
             entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
             start, item, offset = np.repeat(starts[at], n), item[entry], offset[entry]
             both = zip(*(_walk(w, s, r % FUNCTIONS, steps) for w, s in ((words, start), (known_hashes, self.bases[item] + offset))))
-            near = sum((a == b).astype(np.int64) for a, b in both) >= LEAST_AGREEMENT * steps
+            near = sum((a == b).view(np.int8) for a, b in both) >= LEAST_AGREEMENT * steps
             yield np.column_stack([item, start - offset])[near]
 
     def search(self, texts: list[str], min_similarity: float) -> list[dict[int, float]]:
