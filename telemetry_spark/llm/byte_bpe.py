@@ -275,9 +275,8 @@ def _blocks(texts: pa.Array) -> Iterator[list[str]]:
         yield block
 
 
-def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    """Ids and end offsets of each text."""
-    parts = []
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """Ids and end offsets of each text, block by block."""
     for block in _blocks(texts):
         packed = vocabulary.encode(block)
         offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
@@ -285,17 +284,24 @@ def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         ends = np.append(0, np.cumsum(vocabulary.lengths[ids]))
         ends = ends[1:] - np.repeat(ends[offsets[:-1]], np.diff(offsets))
         bounds = pa.array(offsets, pa.int32())
-        parts.append(
-            pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.ListArray.from_arrays(bounds, pa.array(ends.astype(np.int32)))],
-                ["ids", "ends"],
-            )
+        yield pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.ListArray.from_arrays(bounds, pa.array(ends.astype(np.int32)))],
+            ["ids", "ends"],
         )
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))])
-    return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
-def _decoded(ids: pa.ListArray, ends: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+def _decoded(ids: pa.ListArray, ends: pa.ListArray, vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """The bytes of each list of tokens, a few lists at a time."""
+    counts = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
+    start = 0
+    while start < len(ids):
+        before = counts[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(counts, before + BLOCK_CHARS // 4, "right")))
+        yield _joined_tokens(ids[start:stop], ends[start:stop], vocabulary)
+        start = stop
+
+
+def _joined_tokens(ids: pa.ListArray, ends: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     """The bytes of each list of tokens, each placed where its end offset says."""
     tokens, stops = ids.flatten().to_numpy(), ends.flatten().to_numpy().astype(np.int64)
     counts = ids.value_lengths().fill_null(0).to_numpy()
@@ -327,7 +333,7 @@ def encode(df: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     @F.arrow_udf("struct<ids: array<int>, ends: array<int>>")
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield _encoded(batch, shared.value)
+            yield from _encoded(batch, shared.value)
 
     new = encoded(F.col(text))
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in ("ids", "ends")]
@@ -341,6 +347,6 @@ def decode(df: DataFrame, ranks_file: str, ids: str = "ids", ends: str = "ends")
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for tokens, stops in batches:
-            yield _decoded(tokens, stops, shared.value)
+            yield from _decoded(tokens, stops, shared.value)
 
     return df.withColumn("decoded", decoded(F.col(ids), F.col(ends)))

@@ -7,6 +7,7 @@ import random
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -29,6 +30,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
         assert bytes(row.decoded) == (text or "").encode()
 
 
+def test_a_batch_of_texts_is_never_held_whole(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "BLOCK_CHARS", 400)
+    vocabulary = byte_bpe.Vocabulary(byte_bpe.load_ranks(RANKS_FILE), byte_bpe.character_classes())
+    texts = pa.array(["one two three " * (i % 7) for i in range(99)] + [None])
+    encoded = list(byte_bpe._encoded(texts, vocabulary))
+    whole = pa.concat_arrays(encoded)
+    decoded = list(byte_bpe._decoded(whole.field("ids"), whole.field("ends"), vocabulary))
+    assert b"".join(b for part in decoded for b in part.to_pylist()).decode() == "".join(t or "" for t in texts.to_pylist())
+    for parts in (encoded, decoded):
+        assert len(parts) > 5 and sum(map(len, parts)) == len(texts)
+
+
 @pytest.mark.parametrize(
     "html,text",
     [
