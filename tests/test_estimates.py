@@ -71,3 +71,25 @@ def test_near_gauges_are_found_everywhere_on_the_globe(spark):
                + cos(radians(a.latitude)) * cos(radians(b.latitude)) * sin(radians(a.longitude - b.longitude) / 2) ** 2)) AS km
         FROM p a, p b WHERE a.site % 2 = 1 AND b.site % 2 = 0 AND km <= 50""").fetchall()
     assert got == {(a, b): pytest.approx(km, abs=1e-6) for a, b, km in want} and len(got) > 200
+
+
+def test_a_dense_network_costs_no_more_than_its_rainfall(spark, edge, monkeypatch):
+    """Only gauges with rainfall on a day are compared, and of equally near ones the smaller comes first."""
+    monkeypatch.setattr(ungauged, "near_gauges", None)
+    monkeypatch.setattr(ungauged, "SITES_TOGETHER", 2)
+    day = dt.datetime(2024, 3, 1)
+    # Made-up sites: 1 to 40 are gauges at one spot, 41 to 45 have none; gauge g has rainfall g on the first of March and from 39 on later.
+    sites = [(i, f"S{i}", str(i)) for i in range(1, 46)]
+    samples = [(g, day, float(g)) for g in range(5, 41)] + [(g, day + dt.timedelta(days=400), float(g)) for g in (39, 40)]
+    table = replace(
+        edge,
+        sites=spark.createDataFrame(sites, SCHEMAS["sites"]),
+        objects=spark.createDataFrame([(g, g, 1, "Rainfall", None, 1) for g in range(1, 41)], SCHEMAS["objects"]),
+        points=spark.createDataFrame([(g, g, "p") for g in range(1, 41)], SCHEMAS["points"]),
+        samples=spark.createDataFrame(samples, SCHEMAS["samples"]),
+    )
+    spots = [(i, -43.0, 171.0 if i < 44 else 171.1 if i == 44 else 175.0, 0.0) for i in range(1, 46)]
+    got = ungauged.ungauged_rainfall(table, spark.createDataFrame(spots, SCHEMAS["site_locations"])).collect()
+    found = {(r.site, r.date_time.year): (round(r.rainfall, 9), r.n_gauges) for r in got}
+    assert found == {(s, y): (6.0, 3) if y == 2024 else (39.5, 2) for s in (41, 42, 43, 44) for y in (2024, 2025)}
+    assert {round(r.nearest_km, 2) for r in got if r.site == 44} == {8.13}
