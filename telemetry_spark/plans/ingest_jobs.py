@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetry_spark.operators.catalog import point_extents
-from telemetry_spark.operators.ingest import SAMPLE_COLUMNS, split_samples
+from telemetry_spark.operators.ingest import SAMPLE_COLUMNS, classify_samples, good_samples, known_points, split_samples
 from telemetry_spark.operators.merge import EXTENT_COLUMNS, merge_extents, merge_samples
 from telemetry_spark.sources.files import read_parquet_table
 from telemetry_spark.sources import checkpointed, read_table, run_folder, write_table
@@ -48,8 +48,9 @@ UPSERT_STORE_BEFORE, UPSERT_BATCH_FROM = "2024-01-01 00:00:00", "2023-07-01 00:0
 
 def samples_upsert(spark: SparkSession, base: str) -> DataFrame:
     """One value per (point, dt): build the store, merge a batch, merge it again."""
-    clean = split_samples(read_table(spark, base, "samples"), read_table(spark, base, "points")).clean
-    clean = checkpointed(clean)
+    # The merge itself collapses repeats, so the readings need not be sorted out before.
+    known = checkpointed(known_points(read_table(spark, base, "points")))
+    clean = good_samples(classify_samples(read_table(spark, base, "samples"), known))
     path = run_folder(spark, "samples_upsert") + "/store"
     merge_samples(clean.filter(F.col("dt") < F.lit(UPSERT_STORE_BEFORE).cast("timestamp_ntz")), path)
     batch = clean.filter(F.col("dt") >= F.lit(UPSERT_BATCH_FROM).cast("timestamp_ntz"))
