@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telemetry_spark.llm import byte_bpe, decontamination, jobs, language_id, repeated_passages, simhash
 from telemetry_spark.llm.columns import free_name, set_aside
-from telemetry_spark.sources.files import numbered_rows, run_folder
+from telemetry_spark.sources.files import rows_apart, run_folder
 
 # A text that no known language codes better than this is not language.
 MAX_BITS_PER_BYTE = 7.5
@@ -34,7 +34,7 @@ def keep_language(spark: SparkSession, docs: DataFrame, tables_folder: str) -> D
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates: one row, also if rows repeat or have no ``doc_id``."""
     row = free_name(docs, "row")
-    rows = numbered_rows(docs, row)
+    rows = rows_apart(docs, "doc_id", row)
     groups = simhash.near_duplicates(rows, key=row).select(F.col(row).alias("row"), "component_id")
     named = rows.select(F.col(row).alias("row"), "doc_id")
     place = F.struct(F.isnull("doc_id"), "doc_id", "row")
@@ -60,7 +60,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_folder: s
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     row = free_name(docs, "row")
-    rows = numbered_rows(docs, row)
+    rows = rows_apart(docs, "doc_id", row)
     leaks = decontamination.find_leaks(rows, jobs.read(spark, tables_folder, "benchmark"), key=row)
     return rows.join(leaks.select(row).distinct(), row, "left_anti").drop(row)
 

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from telemetry_spark.llm import decontamination, embedding_dedup, repeated_passages, simhash
@@ -169,6 +170,17 @@ def check_repeated(rows, got):
         assert bytes(row.kept) == bytes(b for b, g in zip(data, gone) if not g)
 
 
+def test_named_stretches_come_in_bounded_blocks():
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(WORDS, k=20_000)) for _ in range(60)]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(60)), "row": list(range(60)), "text": texts})
+    blocks = list(repeated_passages._named(iter([batch])))
+    longest = max(len(repeated_passages.stretches(np.frombuffer(t.encode(), np.uint8))[0]) for t in texts)
+    assert len(blocks) > 1
+    assert max(b.num_rows for b in blocks) < repeated_passages.BLOCK_STRETCHES + longest
+    assert pa.Table.from_batches(blocks)["row"].unique().to_pylist() == list(range(60))
+
+
 def test_repeated_passages_match_all_windows(spark):
     rng = random.Random(2)
     passage, rows = "".join(rng.choices("abc é", k=3000)), []

@@ -54,3 +54,14 @@ def test_every_stage_keeps_other_columns(spark):
         got = stage(spark, docs, folder)
         assert got.columns == docs.columns
         assert sorted(map(tuple, got.collect())) == rows
+
+
+def test_documents_with_keys_of_their_own_are_not_stored_again(spark):
+    """Only rows whose keys repeat or are missing need stored numbers."""
+    folder = run_folder(spark, "stored_test")
+    spark.createDataFrame([(1, "an item that stands in none of the documents at all")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(i, f"Document number {i} has some words of its own, {i * i} of them.", "xx") for i in range(5)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.keep_one_of_similar, corpus_pipeline.drop_leaks):
+        read = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).inputFiles()
+        assert read and not any("numbered_rows" in file for file in read)
