@@ -65,3 +65,17 @@ def test_daily_series_stream_equals_batch_series(spark, edge):
     st.daily_series_stream(stream, edge, f"{root}/series", f"{root}/checkpoint").awaitTermination()
     got = rows(read_parquet_table(spark, f"{root}/series").select(*se.SERIES_COLUMNS))
     assert got == rows(se.resample(edge, "D"))
+
+
+def test_streamed_series_keep_one_file_a_day_and_one_state_on_disk(spark, edge):
+    root = run_folder(spark, "series_files_test")
+    for i, cond in enumerate(["hour(dt) >= 7", "hour(dt) < 7"]):
+        write_table(edge.samples.filter(cond), f"{root}/landing/part{i}", mode="overwrite")
+    stream = st.read_stream(spark, f"{root}/landing/*", "samples", files_per_batch=1)
+    query = st.daily_series_stream(stream, edge, f"{root}/series", f"{root}/checkpoint")
+    query.awaitTermination()
+    files = read_parquet_table(spark, f"{root}/series").select("part", "_metadata.file_path").distinct()
+    assert files.count() == files.select("part").distinct().count()
+    state = query.lastProgress["stateOperators"][0]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert state["numRowsTotal"] == edge.samples.selectExpr("point", "date(dt)").distinct().count()
